@@ -112,7 +112,7 @@ FEED_INGEST_SQL = r"""
 WITH f AS (
   SELECT seq, topic,
          list_transform(string_split(line, ','),
-                        x -> regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS f
+                        lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS f
   FROM feed_lines
   WHERE topic IN ('clicks','sensors','app','third_party','order_info','order_detail')),
 p AS (
