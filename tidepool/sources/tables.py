@@ -20,13 +20,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, schema=None) -> DataFrame:
     """One table as a file stream; new files named ``<name>*.parquet`` join it.
 
     A file stream needs a folder, so the folder is read with a name filter.
     The schema comes from the existing file, since streams do not infer it.
     """
-    schema = read_table(spark, folder, name).schema
+    schema = schema or read_table(spark, folder, name).schema
     reader = (spark.readStream.schema(schema)
               .option("pathGlobFilter", f"{name}*.parquet"))
     if max_files_per_trigger:
