@@ -82,16 +82,17 @@ def running_distinct_levels(readings: DataFrame,
     return rows.select("seq", "id", levels.alias("levels"))
 
 
-def level_history(readings: DataFrame, n: int | None = HISTORY,
+def recent_values(rows: DataFrame, key: str, value: str, n: int | None = HISTORY,
                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """The sensor's last ``n`` levels up to this reading, oldest first, nulls kept.
+    """(seq, key, history): the key's last ``n`` values up to each row, oldest first.
 
-    ``n=None`` keeps every level, which makes the output quadratic per sensor.
+    Null values stay as null elements.  ``n=None`` keeps every value, which
+    makes the output quadratic per key.
     """
-    scan = ChunkedScan(readings.select("seq", "id", "vc"), ["id"], "seq", rows_per_chunk)
-    item = F.struct(F.col("vc"))  # wrapped so null levels survive collect_list
+    scan = ChunkedScan(rows.select("seq", key, value), [key], "seq", rows_per_chunk)
+    item = F.struct(F.col(value).alias("v"))  # wrapped so nulls survive collect_list
     frame = scan.running() if n is None else scan.running(-(n - 1), Window.currentRow)
-    rows = scan.rows.withColumn("_h", F.collect_list(item).over(frame))
+    out = scan.rows.withColumn("_h", F.collect_list(item).over(frame))
 
     def carried(by_key, earlier):
         if n is None:
@@ -99,11 +100,17 @@ def level_history(readings: DataFrame, n: int | None = HISTORY,
         recent = F.flatten(F.collect_list("_tail").over(by_key.rowsBetween(-n, -1)))
         return [last_n(recent, n).alias("_carry")]
 
-    rows = scan.carry(rows, [F.max_by("_h", "seq").alias("_tail")], carried)
-    empty = F.array().cast(rows.schema["_h"].dataType.simpleString())
+    out = scan.carry(out, [F.max_by("_h", "seq").alias("_tail")], carried)
+    empty = F.array().cast(out.schema["_h"].dataType.simpleString())
     joined = F.concat(F.coalesce("_carry", empty), F.col("_h"))
     hist = joined if n is None else last_n(joined, n)
-    return rows.select("seq", "id", F.transform(hist, lambda e: e["vc"]).alias("history"))
+    return out.select("seq", key, F.transform(hist, lambda e: e["v"]).alias("history"))
+
+
+def level_history(readings: DataFrame, n: int | None = HISTORY,
+                  rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """The sensor's last ``n`` levels up to each reading, oldest first, nulls kept."""
+    return recent_values(readings, "id", "vc", n, rows_per_chunk)
 
 
 def running_latest(visits: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:

@@ -38,7 +38,7 @@ def _clock(job: MicroBatchJob, batch_id: int) -> tuple[int | None, int | None]:
 
 def fresh_rows(batch: DataFrame, max_seq: int | None, columns: list[str]) -> DataFrame:
     """Rows of this micro-batch not delivered before, one per seq."""
-    rows = batch.select(*dict.fromkeys(["seq", "ts_ms"] + columns))
+    rows = batch.select(*dict.fromkeys(["seq"] + columns))
     if max_seq is not None:
         rows = rows.where(F.col("seq") > F.lit(max_seq))
     return rows.dropDuplicates(["seq"])
@@ -82,7 +82,7 @@ class ClosingWindows:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         prior_ts, prior_seq = _clock(self.job, batch_id)
-        rows = fresh_rows(batch, prior_seq, self.columns)
+        rows = fresh_rows(batch, prior_seq, ["ts_ms"] + self.columns)
         classified = classify_batch(rows, prior_ts, self.columns, self.size_ms)
         end = F.col("window_start_ms") + F.lit(self.size_ms)
         kept = classified.where(F.col("prior").isNull() | (F.col("prior") < end))
@@ -180,7 +180,7 @@ class LateWindowCounts:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         prior_ts, prior_seq = _clock(self.job, batch_id)
-        rows = fresh_rows(batch, prior_seq, ["user", "url"])
+        rows = fresh_rows(batch, prior_seq, ["ts_ms", "user", "url"])
         c = classify_batch(rows, prior_ts, ["user", "url"], self.size_ms)
         end = F.col("window_start_ms") + F.lit(self.size_ms)
         wm = F.col("prior") - F.lit(self.delay_ms)
