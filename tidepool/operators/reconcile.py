@@ -29,6 +29,16 @@ WAIT_MS = 5_000
 HOUR_MS = 3_600_000
 
 
+def normalised_app(app_events: DataFrame) -> DataFrame:
+    """App pay rows, one per seq: order_id, app_seq, app_ts."""
+    return _app(app_events)
+
+
+def normalised_third_party(third_party_events: DataFrame) -> DataFrame:
+    """Third-party rows, one per seq: order_id, third_party_seq, tp_ts, provider."""
+    return _third_party(third_party_events)
+
+
 def _app(app_events: DataFrame) -> DataFrame:
     pays = app_events.where(F.col("event_type") == "pay")
     return one_per_key(pays, "seq", ["order_id", "ts_ms"]).select(
@@ -52,6 +62,18 @@ def _neighbour_buckets(ts: str, wait_ms: int, width: int):
                                 F.floor((F.col(ts) + F.lit(wait_ms)) / F.lit(width)).cast("bigint")))
 
 
+def pairs_within(app: DataFrame, tp: DataFrame, wait_ms: int = WAIT_MS) -> DataFrame:
+    """Matched pairs of normalised app rows (order_id, app_seq, app_ts) and
+    third-party rows (order_id, third_party_seq, tp_ts, provider)."""
+    width = max(1, wait_ms)
+    app_b = app.withColumn("_bucket", F.floor(F.col("app_ts") / F.lit(width)).cast("bigint"))
+    tp_many = tp.withColumn("_bucket", _neighbour_buckets("tp_ts", wait_ms, width))
+    within = F.abs(F.col("tp_ts") - F.col("app_ts")) <= F.lit(wait_ms)
+    return (app_b.join(tp_many, ["order_id", "_bucket"]).where(within)
+            .select("order_id", "app_seq", "third_party_seq", F.lit("matched").alias("status"),
+                    "app_ts", "tp_ts", "provider"))
+
+
 def deadline_outcomes(app_events: DataFrame, third_party_events: DataFrame,
                       wait_ms: int = WAIT_MS) -> DataFrame:
     """Matched pairs and missing sides, with both times and the provider."""

@@ -76,6 +76,27 @@ class MicroBatchJob:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def append_state(self, name: str, batch_id: int, df: DataFrame) -> DataFrame:
+        """Add one batch's rows to an append-only state (one folder per batch); returns them."""
+        path = f"{self.root}/deltas/{name}/{_batch_name(batch_id)}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def all_state(self, name: str, batch_id: int, schema: str) -> DataFrame:
+        """Every row appended by committed batches before ``batch_id``."""
+        base = f"{self.root}/deltas/{name}"
+        fs, p = _fs(self.spark, base)
+        paths = []
+        if fs.exists(p):
+            for status in fs.listStatus(p):
+                n = status.getPath().getName()
+                if n.startswith("batch=") and n[6:].isdigit() and int(n[6:]) < batch_id and fs.exists(
+                        self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    paths.append(f"{base}/{n}")
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     # -- output ---------------------------------------------------------------
     def emit(self, name: str, batch_id, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/out/{name}/{_batch_name(batch_id)}")
