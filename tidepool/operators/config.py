@@ -27,7 +27,8 @@ def config_asof(feed: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -
     rows = scan.rows.withColumn("_last", F.max(setting).over(
         scan.running(Window.unboundedPreceding, -1)))
     rows = scan.carry(rows, [F.max(setting).alias("c")],
-                      lambda by_key, earlier: [F.max("c").over(earlier).alias("_carry")])
+                      lambda by_key, earlier: [F.max("c").over(earlier).alias("_carry")],
+                      from_source=True)
     current = F.greatest("_last", "_carry")
     return (rows.where(F.col("topic") != CONFIG_TOPIC)
             .select("seq", "topic",

@@ -30,7 +30,8 @@ def with_prior_max(visits: DataFrame, columns: list[str],
     before = scan.running(Window.unboundedPreceding, -1)
     rows = scan.rows.withColumn("_m", F.max("ts_ms").over(before))
     rows = scan.carry(rows, [F.max("ts_ms").alias("m")],
-                      lambda by_key, earlier: [F.max("m").over(earlier).alias("_cm")])
+                      lambda by_key, earlier: [F.max("m").over(earlier).alias("_cm")],
+                      from_source=True)
     return rows.select(*cols, F.greatest("_m", "_cm").alias("prior_max_ts"))
 
 

@@ -26,7 +26,8 @@ def jump_alarms(readings: DataFrame, threshold: int = JUMP,
     rows = (scan.rows.withColumn("_first", F.row_number().over(w) == 1)
             .withColumn("_prev", F.lag("vc").over(w)))
     rows = scan.carry(rows, [F.max_by("vc", "seq").alias("_last")],
-                      lambda by_key, earlier: [F.lag("_last").over(by_key).alias("_carry")])
+                      lambda by_key, earlier: [F.lag("_last").over(by_key).alias("_carry")],
+                      from_source=True)
     prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
     alarm = F.coalesce(F.abs(F.col("vc") - prev) > F.lit(threshold), F.lit(False))
     return rows.select("seq", "id", "vc", alarm.alias("alarm"))
@@ -76,7 +77,8 @@ def running_distinct_levels(readings: DataFrame,
     rows = scan.carry(
         rows, [F.collect_set("vc").alias("levels")],
         lambda by_key, earlier: [
-            F.array_distinct(F.flatten(F.collect_list("levels").over(earlier))).alias("_carry")])
+            F.array_distinct(F.flatten(F.collect_list("levels").over(earlier))).alias("_carry")],
+        from_source=True)
     empty = F.array().cast("array<int>")
     levels = F.array_sort(F.array_union(F.coalesce("_carry", empty), F.col("_set")))
     return rows.select("seq", "id", levels.alias("levels"))
@@ -125,7 +127,8 @@ def running_latest(visits: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHU
     rows = scan.carry(
         rows, [F.max(best).alias("b"), F.min(first).alias("f")],
         lambda by_key, earlier: [F.max("b").over(earlier).alias("_cb"),
-                                 F.min("f").over(earlier).alias("_cf")])
+                                 F.min("f").over(earlier).alias("_cf")],
+        from_source=True)
     b = F.greatest("_best", "_cb")
     f = F.least("_first", "_cf")
     return rows.select("seq", "user", b["ts_ms"].alias("max_ts_ms"),

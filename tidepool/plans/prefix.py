@@ -46,7 +46,10 @@ class ChunkedScan:
     """Rows of ``df`` split by key and arrival chunk, one row per ``order`` value.
 
     ``keys`` may be empty for a scan over the whole table.  ``layout`` lets
-    several scans over the same arrival order share one chunking.
+    several scans over the same arrival order share one chunking.  Rows with a
+    null key or order value are not scanned; callers filter them or rely on
+    the table's guarantee.  The filter is explicit so that the rows and the
+    summaries read one and the same shuffle.
     """
 
     def __init__(self, df: DataFrame, keys: list[str], order: str = "seq",
@@ -58,8 +61,11 @@ class ChunkedScan:
         self.layout = layout or chunk_layout(df, order, rows_per_chunk)
         lo, span = self.layout
         chunk = F.floor((F.col(order) - F.lit(lo)) / F.lit(span)).cast("bigint")
-        self.rows = (df.withColumn(CHUNK, chunk)
-                     .repartition(*[F.col(c) for c in self.part])
+        present = F.col(order).isNotNull()
+        for k in self.keys:
+            present = present & F.col(k).isNotNull()
+        self.source = df.where(present).withColumn(CHUNK, chunk)
+        self.rows = (self.source.repartition(*[F.col(c) for c in self.part])
                      .dropDuplicates(self.part + [order]))
 
     def ordered(self) -> WindowSpec:
@@ -70,14 +76,19 @@ class ChunkedScan:
         return self.ordered().rowsBetween(lower, upper)
 
     def carry(self, rows: DataFrame, summary: list[Column],
-              carried: Callable[[WindowSpec, WindowSpec], list[Column]]) -> DataFrame:
+              carried: Callable[[WindowSpec, WindowSpec], list[Column]],
+              from_source: bool = False) -> DataFrame:
         """Attach values carried in from each key's earlier chunks.
 
         ``summary`` aggregates one (key, chunk); ``carried`` turns the summary
         rows into carry columns, given the summaries of a key ordered by chunk
-        and the frame of all earlier chunks.
+        and the frame of all earlier chunks.  A summary that copies cannot
+        change (maxima, minima, sets) may be taken ``from_source``: it is then
+        aggregated map-side before its own small shuffle, instead of reading
+        the shuffled rows.
         """
-        sums = rows.groupBy(*self.part).agg(*summary)
+        base = self.source if from_source else rows
+        sums = base.groupBy(*self.part).agg(*summary)
         by_key = Window.partitionBy(*self.keys).orderBy(CHUNK)
         earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
         carry = sums.select(*self.part, *carried(by_key, earlier))
