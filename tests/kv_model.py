@@ -75,7 +75,7 @@ def replay(rows, pick=None):
             else:
                 db.pop(key, None)
         elif kind == "zset":
-            if score is None or math.isnan(score):
+            if field is None or score is None or math.isnan(score):
                 continue
             z = dict(cur[1]) if cur else {}
             z[field] = score

@@ -48,7 +48,8 @@ def _type_of(op: Column) -> Column:
 
 
 def _valid_score() -> Column:
-    return F.col("score").isNotNull() & ~F.isnan("score")
+    """A usable zadd: a member and a score that is neither null nor NaN."""
+    return F.col("field").isNotNull() & F.col("score").isNotNull() & ~F.isnan("score")
 
 
 def live_commands(commands: DataFrame) -> DataFrame:
