@@ -236,10 +236,14 @@ def set_difference(live: DataFrame, pairs: DataFrame) -> DataFrame:
     return a.join(b, ["key_b", "member"], "left_anti").select("key_a", "key_b", "member")
 
 
-def neighbour_set_pairs(live: DataFrame) -> DataFrame:
-    """Each set key paired with the next set key in key order."""
-    keys = sets(live).select("key")
-    w = Window.orderBy("key")
+def neighbour_set_pairs(live: DataFrame, buckets: int = 1024) -> DataFrame:
+    """Pairs of set keys: each key with the next set key of its hash bucket, in key order.
+
+    Hash buckets keep the pairing window parallel however many set keys exist.
+    """
+    keys = sets(live).select("key").withColumn(
+        "_b", F.pmod(F.xxhash64("key"), F.lit(buckets)))
+    w = Window.partitionBy("_b").orderBy("key")
     return (keys.select(F.col("key").alias("key_a"), F.lead("key").over(w).alias("key_b"))
             .where(F.col("key_b").isNotNull()))
 

@@ -43,9 +43,10 @@ def unique_visitors(visits: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     return agg.select(*_bounds(size_ms), "uv")
 
 
-def _user_counts(visits: DataFrame, size_ms: int) -> DataFrame:
-    rows = _with_window(one_per_key(visits, "seq", ["user", "ts_ms"]), size_ms)
-    return rows.groupBy("window_start_ms", "user").agg(F.count(F.lit(1)).alias("n"))
+def _user_counts(visits: DataFrame, size_ms: int, deduped: bool = False) -> DataFrame:
+    rows = visits if deduped else one_per_key(visits, "seq", ["user", "ts_ms"])
+    return _with_window(rows, size_ms).groupBy("window_start_ms", "user").agg(
+        F.count(F.lit(1)).alias("n"))
 
 
 def _pv_uv(user_counts: DataFrame) -> DataFrame:
@@ -68,9 +69,11 @@ def user_clicks(visits: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     return agg.select(*_bounds(size_ms), "user", "clicks")
 
 
-def url_views(visits: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+def url_views(visits: DataFrame, size_ms: int = WINDOW_MS, deduped: bool = False) -> DataFrame:
     """Views per window and non-null url."""
-    rows = one_per_key(visits.where(F.col("url").isNotNull()), "seq", ["url", "ts_ms"])
+    rows = visits.where(F.col("url").isNotNull())
+    if not deduped:
+        rows = one_per_key(rows, "seq", ["url", "ts_ms"])
     agg = _with_window(rows, size_ms).groupBy("window_start_ms", "url").agg(
         F.count(F.lit(1)).alias("views"))
     return agg.select(*_bounds(size_ms), "url", "views")
@@ -111,9 +114,16 @@ def dashboard(visits: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
 
     The most viewed url is ``min(struct(-views, url))`` over the per-url
     counts: an aggregate, so no window function runs over a hot window.
+    Both halves read one aggregate per (window, user, url) of one
+    deduplication of the visits.
     """
-    metrics = views_per_visitor(visits, size_ms)
-    top = (url_views(visits, size_ms).groupBy("window_start_ms")
+    rows = _with_window(one_per_key(visits, "seq", ["user", "url", "ts_ms"]), size_ms)
+    triples = rows.groupBy("window_start_ms", "user", "url").agg(F.count(F.lit(1)).alias("n"))
+    per_user = triples.groupBy("window_start_ms", "user").agg(F.sum("n").alias("n"))
+    metrics = _pv_uv(per_user).select(*_bounds(size_ms), "pv", "uv", "ratio")
+    per_url = (triples.where(F.col("url").isNotNull()).groupBy("window_start_ms", "url")
+               .agg(F.sum("n").alias("views")))
+    top = (per_url.groupBy("window_start_ms")
            .agg(F.min(F.struct((-F.col("views")).alias("neg_views"), F.col("url"))).alias("t"))
            .select("window_start_ms", F.col("t.url").alias("top_url"),
                    (-F.col("t.neg_views")).cast("bigint").alias("top_url_views")))
