@@ -111,3 +111,11 @@ def test_one_to_one_fixture(spark):
     a2 = spark.createDataFrame([(1, "o", "pay", 1000), (2, "o", "pay", 2000)], schema_a)
     t2 = spark.createDataFrame([(3, "o", "pay", "p", 3000)], schema_t)
     assert [tuple(r) for r in reconcile.one_to_one(a2, t2).collect()] == [("o", 2, 3, "matched")]
+
+
+def test_one_to_one_across_time_chunks(spark, folder):
+    a = spark.read.parquet(f"{folder}/app_events.parquet")
+    t = spark.read.parquet(f"{folder}/third_party_events.parquet")
+    app = {(r.seq, r.order_id, r.ts_ms) for r in a.where("event_type = 'pay'").collect()}
+    tp = {(r.seq, r.order_id, r.ts_ms) for r in t.collect()}
+    assert_same(reconcile.one_to_one(a, t, rows_per_chunk=3), _brute_one_to_one(app, tp))

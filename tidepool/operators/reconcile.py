@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.plans.dedupe import one_per_key
+from tidepool.plans.prefix import DEFAULT_ROWS_PER_CHUNK, ChunkedScan
 from tidepool.sources.tables import read_table
 
 WAIT_MS = 5_000
@@ -124,7 +125,7 @@ def status_by_provider(outcomes: DataFrame) -> DataFrame:
 
 
 def one_to_one(app_events: DataFrame, third_party_events: DataFrame,
-               wait_ms: int = WAIT_MS) -> DataFrame:
+               wait_ms: int = WAIT_MS, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Reconcile where a match consumes the waiting row and a repeat replaces it.
 
     Rows of an order are taken by (ts, app before third party, seq).  Only the
@@ -134,30 +135,60 @@ def one_to_one(app_events: DataFrame, third_party_events: DataFrame,
     a row at odd distance from the last row that could not consume.  A row
     that neither consumes nor is consumed expires unless the next row
     replaces it (same side, within ``wait``).
+
+    The rows of an order are cut into chunks of event time (``ChunkedScan``),
+    so a hot order is spread over many tasks; three small carries bring in
+    the previous row, the row count and the last break of earlier chunks,
+    and the first row of the next chunk.
     """
     app = _app(app_events).select("order_id", F.lit(0).alias("side"),
                                   F.col("app_seq").alias("seq"), F.col("app_ts").alias("ts"))
     tp = _third_party(third_party_events).select(
         "order_id", F.lit(1).alias("side"), F.col("third_party_seq").alias("seq"),
         F.col("tp_ts").alias("ts"))
-    rows = app.unionByName(tp)
-    w = Window.partitionBy("order_id").orderBy("ts", "side", "seq")
-    rows = (rows.withColumn("_i", F.row_number().over(w))
-            .withColumn("_pside", F.lag("side").over(w))
-            .withColumn("_pts", F.lag("ts").over(w))
-            .withColumn("_pseq", F.lag("seq").over(w)))
-    can = (F.col("_pside").isNotNull() & (F.col("_pside") != F.col("side"))
-           & (F.col("ts") - F.col("_pts") <= F.lit(wait_ms)))
-    rows = rows.withColumn("_can", can).withColumn(
-        "_start", F.max(F.when(~F.col("_can"), F.col("_i"))).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    rows = rows.withColumn("_consumes", F.col("_can") & ((F.col("_i") - F.col("_start")) % 2 == 1))
-    rows = (rows.withColumn("_nconsumes", F.lead("_consumes").over(w))
-            .withColumn("_nts", F.lead("ts").over(w)))
+    scan = ChunkedScan(app.unionByName(tp), ["order_id"], ["ts", "side", "seq"],
+                       rows_per_chunk, unique=["side", "seq"])
+    w = scan.ordered()
+    me = F.struct("ts", "side", "seq")
+
+    # The previous row and the row number, across chunk boundaries.
+    rows = (scan.rows.withColumn("_r", F.row_number().over(w))
+            .withColumn("_lag", F.lag(me).over(w)))
+    rows = scan.carry(rows, [F.count(F.lit(1)).alias("n"), F.max(me).alias("last")],
+                      lambda by_key, earlier: [F.sum("n").over(earlier).alias("_cn"),
+                                               F.lag("last").over(by_key).alias("_clast")])
+    prev = F.when(F.col("_r") == 1, F.col("_clast")).otherwise(F.col("_lag"))
+    rows = (rows.withColumn("_i", F.col("_r") + F.coalesce("_cn", F.lit(0)))
+            .withColumn("_prev", prev)
+            .withColumn("_can", F.col("_prev").isNotNull() & (F.col("_prev.side") != F.col("side"))
+                        & (F.col("ts") - F.col("_prev.ts") <= F.lit(wait_ms)))
+            .withColumn("_brk", F.when(~F.col("_can"), F.col("_i")))
+            .drop("_r", "_lag", "_cn", "_clast"))
+
+    # The last row that could not consume, across chunk boundaries.
+    rows = rows.withColumn("_sw", F.max("_brk").over(scan.running()))
+    rows = scan.carry(rows, [F.max("_brk").alias("b")],
+                      lambda by_key, earlier: [F.max("b").over(earlier).alias("_cb")])
+    start = F.greatest("_sw", "_cb")
+    rows = rows.withColumn("_consumes", F.col("_can") & ((F.col("_i") - start) % 2 == 1)) \
+        .drop("_sw", "_cb", "_brk")
+
+    # The next row, across chunk boundaries.
+    rows = (rows.withColumn("_lead_c", F.lead("_consumes").over(w))
+            .withColumn("_lead_ts", F.lead("ts").over(w))
+            .withColumn("_last", F.lead("seq").over(w).isNull()))
+    rows = scan.carry(
+        rows, [F.min(F.struct("ts", "side", "seq", "_consumes")).alias("f")],
+        lambda by_key, earlier: [F.lead("f").over(by_key).alias("_next")])
+    rows = (rows.withColumn("_nconsumes", F.when(F.col("_last"), F.col("_next._consumes"))
+                            .otherwise(F.col("_lead_c")))
+            .withColumn("_nts", F.when(F.col("_last"), F.col("_next.ts"))
+                        .otherwise(F.col("_lead_ts"))))
+
     matched = rows.where("_consumes").select(
         "order_id",
-        F.when(F.col("side") == 0, F.col("seq")).otherwise(F.col("_pseq")).alias("app_seq"),
-        F.when(F.col("side") == 1, F.col("seq")).otherwise(F.col("_pseq")).alias("third_party_seq"),
+        F.when(F.col("side") == 0, F.col("seq")).otherwise(F.col("_prev.seq")).alias("app_seq"),
+        F.when(F.col("side") == 1, F.col("seq")).otherwise(F.col("_prev.seq")).alias("third_party_seq"),
         F.lit("matched").alias("status"))
     expires = (~F.col("_consumes") & ~F.coalesce("_nconsumes", F.lit(False))
                & (F.col("_nts").isNull() | (F.col("_nts") - F.col("ts") > F.lit(wait_ms))))

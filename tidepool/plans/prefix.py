@@ -43,7 +43,10 @@ def last_n(arr: Column, n: int) -> Column:
 
 
 class ChunkedScan:
-    """Rows of ``df`` split by key and arrival chunk, one row per ``order`` value.
+    """Rows of ``df`` split by key and chunk of ``order``, one row per ``unique`` value.
+
+    Chunks are ranges of the first ``order`` column; ``unique`` (default: the
+    ``order`` columns) identifies a row, so copies are dropped.
 
     ``keys`` may be empty for a scan over the whole table.  ``layout`` lets
     several scans over the same arrival order share one chunking.  Rows with a
@@ -52,25 +55,26 @@ class ChunkedScan:
     summaries read one and the same shuffle.
     """
 
-    def __init__(self, df: DataFrame, keys: list[str], order: str = "seq",
+    def __init__(self, df: DataFrame, keys: list[str], order: str | list[str] = "seq",
                  rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-                 layout: tuple[int, int] | None = None):
+                 layout: tuple[int, int] | None = None, unique: list[str] | None = None):
         self.keys = list(keys)
-        self.order = order
+        self.order = [order] if isinstance(order, str) else list(order)
         self.part = self.keys + [CHUNK]
-        self.layout = layout or chunk_layout(df, order, rows_per_chunk)
+        chunk_on = self.order[0]
+        self.layout = layout or chunk_layout(df, chunk_on, rows_per_chunk)
         lo, span = self.layout
-        chunk = F.floor((F.col(order) - F.lit(lo)) / F.lit(span)).cast("bigint")
-        present = F.col(order).isNotNull()
+        chunk = F.floor((F.col(chunk_on) - F.lit(lo)) / F.lit(span)).cast("bigint")
+        present = F.col(chunk_on).isNotNull()
         for k in self.keys:
             present = present & F.col(k).isNotNull()
         self.source = df.where(present).withColumn(CHUNK, chunk)
         self.rows = (self.source.repartition(*[F.col(c) for c in self.part])
-                     .dropDuplicates(self.part + [order]))
+                     .dropDuplicates(self.part + (unique or self.order)))
 
     def ordered(self) -> WindowSpec:
-        """Rows of one (key, chunk) in arrival order."""
-        return Window.partitionBy(*self.part).orderBy(self.order)
+        """Rows of one (key, chunk) in order."""
+        return Window.partitionBy(*self.part).orderBy(*self.order)
 
     def running(self, lower: int = Window.unboundedPreceding, upper: int = Window.currentRow) -> WindowSpec:
         return self.ordered().rowsBetween(lower, upper)
