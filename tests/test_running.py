@@ -34,6 +34,7 @@ def test_visit_scans(spark, folder, fn, sql, rows_per_chunk):
 
 
 @pytest.mark.parametrize("job,sql", [
+    (rn.sensor_alarm_rate_hourly, rn.ALARM_RATE_SQL),
     (lt.late_row_classes, lt.LATE_CLASSES_SQL),
     (lt.late_window_counts, lt.LATE_COUNTS_SQL),
     (lt.too_late_rows, lt.TOO_LATE_SQL),

@@ -33,6 +33,17 @@ def jump_alarms(readings: DataFrame, threshold: int = JUMP,
     return rows.select("seq", "id", "vc", alarm.alias("alarm"))
 
 
+def alarm_rate(readings: DataFrame, threshold: int = JUMP, bucket_ms: int = 3_600_000,
+               rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Per sensor and event-time hour: readings, jump alarms and the alarm share."""
+    alarms = jump_alarms(readings, threshold, rows_per_chunk)
+    times = readings.select("seq", "ts_ms").dropDuplicates(["seq"])
+    hour = (F.col("ts_ms") - F.pmod("ts_ms", F.lit(bucket_ms))).alias("hour_start_ms")
+    return (alarms.join(times, "seq").groupBy("id", hour)
+            .agg(F.count(F.lit(1)).alias("readings"), F.count_if("alarm").alias("alarms"))
+            .withColumn("alarm_share", F.col("alarms") / F.col("readings")))
+
+
 def _sums(readings: DataFrame, rows_per_chunk: int) -> DataFrame:
     """Running readings count, non-null level count and level sum per sensor."""
     scan = ChunkedScan(readings.select("seq", "id", "vc"), ["id"], "seq", rows_per_chunk)
@@ -166,6 +177,10 @@ def sensor_jump_alarms(spark: SparkSession, folder: str) -> DataFrame:
     return jump_alarms(read_table(spark, folder, "sensor_readings"))
 
 
+def sensor_alarm_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return alarm_rate(read_table(spark, folder, "sensor_readings"))
+
+
 def sensor_running_sum(spark: SparkSession, folder: str) -> DataFrame:
     return running_sum(read_table(spark, folder, "sensor_readings"))
 
@@ -198,6 +213,15 @@ SELECT seq, id, vc,
        coalesce(abs(vc - lag(vc) OVER (PARTITION BY id ORDER BY seq)) > 10, false) AS alarm
 FROM r"""
 
+ALARM_RATE_SQL = """
+WITH r AS (SELECT DISTINCT seq, id, vc, ts_ms FROM sensor_readings),
+a AS (SELECT id, ts_ms,
+             coalesce(abs(vc - lag(vc) OVER (PARTITION BY id ORDER BY seq)) > 10, false) AS alarm
+      FROM r)
+SELECT id, CAST(floor(ts_ms / 3600000) AS BIGINT) * 3600000 AS hour_start_ms, count(*) AS readings,
+       count(*) FILTER (alarm) AS alarms, count(*) FILTER (alarm) / count(*) AS alarm_share
+FROM a GROUP BY 1, 2"""
+
 RUNNING_SUM_SQL = _R + f"""
 SELECT seq, id, count(*) OVER {_W} AS readings,
        CAST(coalesce(sum(vc) OVER {_W}, 0) AS BIGINT) AS running_sum FROM r"""
