@@ -53,8 +53,10 @@ def test_set_sizes(model, live):
     assert got == want
 
 
-def test_sorted_sets_and_ranges(model, live):
-    got = {(r.key, r.member): (r.score, r.rank, r.rev_rank) for r in ks.sorted_sets(live).collect()}
+@pytest.mark.parametrize("rows_per_chunk", [2, 1 << 20])
+def test_sorted_sets_and_ranges(model, live, rows_per_chunk):
+    got = {(r.key, r.member): (r.score, r.rank, r.rev_rank)
+           for r in ks.sorted_sets(live, rows_per_chunk).collect()}
     want = {}
     for k, v in model.items():
         if v[0] == "zset":

@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidepool.plans.prefix import DEFAULT_ROWS_PER_CHUNK, ChunkedScan
 from tidepool.sources.tables import read_table
 
 TYPE_OF_OP = {
@@ -182,16 +183,27 @@ def sets(live: DataFrame) -> DataFrame:
 
 # ---- sorted sets and hashes -------------------------------------------------------
 
-def sorted_sets(live: DataFrame) -> DataFrame:
-    """Latest score per member with ranks in both directions."""
+def sorted_sets(live: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Latest score per member with ranks in both directions.
+
+    A member's rank counts the members of its key before it in (score,
+    member) order: members are cut into score ranges (``ChunkedScan``), so a
+    large sorted set is ranked by many tasks, with the counts of lower
+    ranges carried in.
+    """
     z = live.where((F.col("type") == "zset") & _valid_score())
     latest = z.groupBy("key", F.col("field").alias("member")).agg(
         F.max_by("score", "seq").alias("score"))
-    w = Window.partitionBy("key").orderBy("score", "member")
-    size = F.count(F.lit(1)).over(Window.partitionBy("key"))
-    rank = (F.row_number().over(w) - 1).cast("bigint")
-    return latest.select("key", "member", "score", rank.alias("rank"),
-                         (size - 1 - rank).cast("bigint").alias("rev_rank"))
+    scan = ChunkedScan(latest, ["key"], ["score", "member"], rows_per_chunk, unique=["member"])
+    rows = scan.rows.withColumn("_r", F.row_number().over(scan.ordered()))
+    everything = Window.partitionBy("key").rowsBetween(Window.unboundedPreceding,
+                                                       Window.unboundedFollowing)
+    rows = scan.carry(rows, [F.count(F.lit(1)).alias("n")],
+                      lambda by_key, earlier: [F.sum("n").over(earlier).alias("_below"),
+                                               F.sum("n").over(everything).alias("_size")])
+    rank = (F.col("_r") - 1 + F.coalesce("_below", F.lit(0))).cast("bigint")
+    return rows.select("key", "member", "score", rank.alias("rank"),
+                       (F.col("_size") - 1 - rank).cast("bigint").alias("rev_rank"))
 
 
 def hashes(live: DataFrame) -> DataFrame:

@@ -23,18 +23,28 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 DEFAULT_ROWS_PER_CHUNK = 1 << 20
 CHUNK = "_chunk"
 
 
-def chunk_layout(df: DataFrame, order: str, rows_per_chunk: int) -> tuple[int, int]:
-    """(lowest order value, span of order values per chunk), from one small aggregate."""
-    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
+def chunk_layout(df: DataFrame, order: str, rows_per_chunk: int) -> tuple:
+    """(lowest, highest, span) of ``order`` values per chunk, from one small aggregate.
+
+    Fractional columns get a fractional span, measured over finite values;
+    infinities fall into the first or last chunk.
+    """
+    c = F.col(order)
+    fractional = isinstance(df.schema[order].dataType, (DoubleType, FloatType))
+    finite = ~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))) if fractional else c.isNotNull()
+    lo, hi, n = df.agg(F.min(F.when(finite, c)), F.max(F.when(finite, c)),
+                       F.count(F.lit(1))).first()
     if not n or lo is None:
-        return 0, 1
-    span = max(1, math.ceil((hi - lo + 1) * rows_per_chunk / n))
-    return int(lo), int(span)
+        return 0, 0, 1
+    if fractional:
+        return float(lo), float(hi), ((hi - lo) * rows_per_chunk / n) or 1.0
+    return int(lo), int(hi), max(1, math.ceil((hi - lo + 1) * rows_per_chunk / n))
 
 
 def last_n(arr: Column, n: int) -> Column:
@@ -57,14 +67,15 @@ class ChunkedScan:
 
     def __init__(self, df: DataFrame, keys: list[str], order: str | list[str] = "seq",
                  rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-                 layout: tuple[int, int] | None = None, unique: list[str] | None = None):
+                 layout: tuple | None = None, unique: list[str] | None = None):
         self.keys = list(keys)
         self.order = [order] if isinstance(order, str) else list(order)
         self.part = self.keys + [CHUNK]
         chunk_on = self.order[0]
         self.layout = layout or chunk_layout(df, chunk_on, rows_per_chunk)
-        lo, span = self.layout
-        chunk = F.floor((F.col(chunk_on) - F.lit(lo)) / F.lit(span)).cast("bigint")
+        lo, hi, span = self.layout
+        bounded = F.least(F.greatest(F.col(chunk_on), F.lit(lo)), F.lit(hi))
+        chunk = F.floor((bounded - F.lit(lo)) / F.lit(span)).cast("bigint")
         present = F.col(chunk_on).isNotNull()
         for k in self.keys:
             present = present & F.col(k).isNotNull()
