@@ -47,16 +47,27 @@ class PaymentStreams:
         self.job = MicroBatchJob(spark, f"payment_{mode}_stream", root)
         self.mode, self.wait_ms = mode, wait_ms
 
-    def _new(self, batch: DataFrame, side: str, schema: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    def _new(self, batch: DataFrame, side: str, schema: str, batch_id: int,
+             lo: int, hi: int) -> tuple[DataFrame, DataFrame]:
+        """(kept rows near this batch in event time, this batch's new rows).
+
+        Only kept rows within ``wait`` of the batch's event times can pair
+        with its rows, and a copy has its original's time, so the kept rows
+        are read through a time filter that reaches the Parquet scan.
+        """
         cols = [c.split()[0] for c in schema.split(", ")]
         rows = batch.where(F.col("side") == side).select(*cols).dropDuplicates(["seq"])
-        seen = self.job.all_state(side, batch_id, schema)
-        fresh = rows.join(seen.select("seq"), "seq", "left_anti")
-        return seen, self.job.append_state(side, batch_id, fresh)
+        near = self.job.all_state(side, batch_id, schema).where(
+            F.col("ts_ms").between(lo - self.wait_ms, hi + self.wait_ms))
+        fresh = rows.join(near.select("seq"), "seq", "left_anti")
+        return near, self.job.append_state(side, batch_id, fresh)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        seen_app, new_app = self._new(batch, "app", APP_SCHEMA, batch_id)
-        seen_tp, new_tp = self._new(batch, "third_party", TP_SCHEMA, batch_id)
+        lo, hi = batch.agg(F.min("ts_ms"), F.max("ts_ms")).first()
+        if lo is None:
+            return
+        seen_app, new_app = self._new(batch, "app", APP_SCHEMA, batch_id, lo, hi)
+        seen_tp, new_tp = self._new(batch, "third_party", TP_SCHEMA, batch_id, lo, hi)
         if self.mode != "deadline":
             return
         a_old, a_new = normalised_app(seen_app), normalised_app(new_app)
