@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.plans.dedupe import one_per_key
-from tidepool.plans.prefix import DEFAULT_ROWS_PER_CHUNK, ChunkedScan
+from tidepool.plans.prefix import DEFAULT_ROWS_PER_CHUNK, ChunkedScan, materialize
 from tidepool.sources.tables import read_table
 
 WAIT_MS = 5_000
@@ -154,9 +154,10 @@ def one_to_one(app_events: DataFrame, third_party_events: DataFrame,
     # The previous row and the row number, across chunk boundaries.
     rows = (scan.rows.withColumn("_r", F.row_number().over(w))
             .withColumn("_lag", F.lag(me).over(w)))
-    rows = scan.carry(rows, [F.count(F.lit(1)).alias("n"), F.max(me).alias("last")],
+    rows = scan.carry(rows, [F.count_distinct("side", "seq").alias("n"), F.max(me).alias("last")],
                       lambda by_key, earlier: [F.sum("n").over(earlier).alias("_cn"),
-                                               F.lag("last").over(by_key).alias("_clast")])
+                                               F.lag("last").over(by_key).alias("_clast")],
+                      from_source=True)
     prev = F.when(F.col("_r") == 1, F.col("_clast")).otherwise(F.col("_lag"))
     rows = (rows.withColumn("_i", F.col("_r") + F.coalesce("_cn", F.lit(0)))
             .withColumn("_prev", prev)
@@ -164,14 +165,15 @@ def one_to_one(app_events: DataFrame, third_party_events: DataFrame,
                         & (F.col("ts") - F.col("_prev.ts") <= F.lit(wait_ms)))
             .withColumn("_brk", F.when(~F.col("_can"), F.col("_i")))
             .drop("_r", "_lag", "_cn", "_clast"))
+    rows = materialize(rows)
 
     # The last row that could not consume, across chunk boundaries.
     rows = rows.withColumn("_sw", F.max("_brk").over(scan.running()))
     rows = scan.carry(rows, [F.max("_brk").alias("b")],
                       lambda by_key, earlier: [F.max("b").over(earlier).alias("_cb")])
     start = F.greatest("_sw", "_cb")
-    rows = rows.withColumn("_consumes", F.col("_can") & ((F.col("_i") - start) % 2 == 1)) \
-        .drop("_sw", "_cb", "_brk")
+    rows = materialize(rows.withColumn("_consumes", F.col("_can") & ((F.col("_i") - start) % 2 == 1))
+                       .drop("_sw", "_cb", "_brk"))
 
     # The next row, across chunk boundaries.
     rows = (rows.withColumn("_lead_c", F.lead("_consumes").over(w))

@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from tidepool.session import work_root
+
 DEFAULT_ROWS_PER_CHUNK = 1 << 20
 CHUNK = "_chunk"
 
@@ -47,6 +49,22 @@ def chunk_layout(df: DataFrame, order: str, rows_per_chunk: int) -> tuple:
     return int(lo), int(hi), max(1, math.ceil((hi - lo + 1) * rows_per_chunk / n))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage between two scan passes with a reliable checkpoint.
+
+    A pass reads the rows twice (windows and summaries), so chained passes
+    would recompute earlier ones once per branch.  The checkpoint goes to the
+    shared checkpoint folder and keeps the rows' partitioning; the rows are
+    held in storage only while the checkpoint is written, so they are
+    computed once.
+    """
+    work_root(df.sparkSession)
+    kept = df.persist()
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
+
+
 def last_n(arr: Column, n: int) -> Column:
     """The last ``n`` elements of an array (all of it when shorter)."""
     return F.slice(arr, F.greatest(F.size(arr) - F.lit(n) + F.lit(1), F.lit(1)), n)
