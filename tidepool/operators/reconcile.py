@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.plans.dedupe import one_per_key
-from tidepool.plans.prefix import DEFAULT_ROWS_PER_CHUNK, ChunkedScan, materialize
+from tidepool.plans.prefix import CHUNK, DEFAULT_ROWS_PER_CHUNK, ChunkedScan, materialize
 from tidepool.sources.tables import read_table
 
 WAIT_MS = 5_000
@@ -137,9 +137,9 @@ def one_to_one(app_events: DataFrame, third_party_events: DataFrame,
     replaces it (same side, within ``wait``).
 
     The rows of an order are cut into chunks of event time (``ChunkedScan``),
-    so a hot order is spread over many tasks; three small carries bring in
-    the previous row, the row count and the last break of earlier chunks,
-    and the first row of the next chunk.
+    so a hot order is spread over many tasks; two small carries bring in the
+    previous row and row count of earlier chunks, then the last break of
+    earlier chunks and the first row of the next chunk.
     """
     app = _app(app_events).select("order_id", F.lit(0).alias("side"),
                                   F.col("app_seq").alias("seq"), F.col("app_ts").alias("ts"))
@@ -167,25 +167,26 @@ def one_to_one(app_events: DataFrame, third_party_events: DataFrame,
             .drop("_r", "_lag", "_cn", "_clast"))
     rows = materialize(rows)
 
-    # The last row that could not consume, across chunk boundaries.
-    rows = rows.withColumn("_sw", F.max("_brk").over(scan.running()))
-    rows = scan.carry(rows, [F.max("_brk").alias("b")],
-                      lambda by_key, earlier: [F.max("b").over(earlier).alias("_cb")])
-    start = F.greatest("_sw", "_cb")
-    rows = materialize(rows.withColumn("_consumes", F.col("_can") & ((F.col("_i") - start) % 2 == 1))
-                       .drop("_sw", "_cb", "_brk"))
-
-    # The next row, across chunk boundaries.
-    rows = (rows.withColumn("_lead_c", F.lead("_consumes").over(w))
-            .withColumn("_lead_ts", F.lead("ts").over(w))
+    # The last row that could not consume before each chunk, and the next
+    # chunk's first row (whether it consumes, and its time), from one pass
+    # over per-chunk summaries.
+    sums = rows.groupBy(*scan.part).agg(
+        F.max("_brk").alias("mb"),
+        F.min(F.struct("ts", "side", "seq", "_can", "_i", "_brk")).alias("f"))
+    by_key = Window.partitionBy("order_id").orderBy(CHUNK)
+    sums = sums.withColumn("_cb", F.max("mb").over(by_key.rowsBetween(Window.unboundedPreceding, -1)))
+    first_consumes = F.col("f._can") & (
+        (F.col("f._i") - F.greatest(F.col("f._brk"), F.col("_cb"))) % 2 == 1)
+    sums = sums.withColumn("_fc", F.struct(first_consumes.alias("c"), F.col("f.ts").alias("ts")))
+    carry = sums.select(*scan.part, "_cb", F.lead("_fc").over(by_key).alias("_next"))
+    rows = rows.join(carry, scan.part, "left")
+    start = F.greatest(F.max("_brk").over(scan.running()), F.col("_cb"))
+    rows = (rows.withColumn("_consumes", F.col("_can") & ((F.col("_i") - start) % 2 == 1))
             .withColumn("_last", F.lead("seq").over(w).isNull()))
-    rows = scan.carry(
-        rows, [F.min(F.struct("ts", "side", "seq", "_consumes")).alias("f")],
-        lambda by_key, earlier: [F.lead("f").over(by_key).alias("_next")])
-    rows = (rows.withColumn("_nconsumes", F.when(F.col("_last"), F.col("_next._consumes"))
-                            .otherwise(F.col("_lead_c")))
+    rows = (rows.withColumn("_nconsumes", F.when(F.col("_last"), F.col("_next.c"))
+                            .otherwise(F.lead("_consumes").over(w)))
             .withColumn("_nts", F.when(F.col("_last"), F.col("_next.ts"))
-                        .otherwise(F.col("_lead_ts"))))
+                        .otherwise(F.lead("ts").over(w))))
 
     matched = rows.where("_consumes").select(
         "order_id",
