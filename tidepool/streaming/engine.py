@@ -51,6 +51,7 @@ class MicroBatchJob:
         self.spark = spark
         self.root = root or run_folder(spark, name)
         self.checkpoint = f"{self.root}/checkpoint"
+        self._written: dict[str, list[int]] = {}
 
     # -- state ----------------------------------------------------------------
     def state(self, name: str, batch_id: int) -> DataFrame | None:
@@ -72,8 +73,20 @@ class MicroBatchJob:
         return self.state(name, 2**62)
 
     def put_state(self, name: str, batch_id: int, df: DataFrame) -> DataFrame:
+        """Write the state after ``batch_id``; older versions this job wrote are removed.
+
+        The version before ``batch_id`` is kept, since a replay of the batch
+        reads it; versions from earlier runs of the job are left alone.
+        """
         path = f"{self.root}/state/{name}/{_batch_name(batch_id)}"
         df.write.mode("overwrite").parquet(path)
+        written = self._written.setdefault(name, [])
+        for old in [b for b in written if b < batch_id - 1]:
+            fs, p = _fs(self.spark, f"{self.root}/state/{name}/{_batch_name(old)}")
+            fs.delete(p, True)
+            written.remove(old)
+        if batch_id not in written:
+            written.append(batch_id)
         return self.spark.read.parquet(path)
 
     def append_state(self, name: str, batch_id: int, df: DataFrame) -> DataFrame:
