@@ -74,3 +74,19 @@ def test_word_count_stream_from_text_files(spark, folder):
 
 def test_word_count_stream_registered(spark, small):
     assert_same(swc.text_word_count_stream(spark, small), duck(small, wordcount.WORD_COUNT_SQL))
+
+
+def test_payment_stream_reports_missing_as_time_passes(spark, folder):
+    # Each side arrives in event-time order, so no row is later than the
+    # watermark and reporting missing sides early stays exact.
+    ap, asch, aw = split_by_seq(spark, folder, "app_events", 4, order="ts_ms")
+    tp, tsch, tw = split_by_seq(spark, folder, "third_party_events", 4, order="ts_ms")
+    for i in range(4):
+        aw(i)
+        tw(i)
+    stream = sr.tagged_payments(read_table_stream(spark, ap, "app_events", 1, asch),
+                                read_table_stream(spark, tp, "third_party_events", 1, tsch))
+    job = sr.PaymentStreams(spark, "deadline", allowed_lateness_ms=0)
+    assert_same(job.run(stream), duck(folder, reconcile.DEADLINE_SQL))
+    early = job.job.output_with_batch("outcomes").where("status <> 'matched' AND batch <> 'final'")
+    assert early.count() > 0

@@ -40,12 +40,78 @@ def tagged_payments(app: DataFrame, third_party: DataFrame) -> DataFrame:
 
 
 class PaymentStreams:
-    """Keeps both sides' rows; ``mode`` is 'deadline' or 'one_to_one'."""
+    """Keeps both sides' rows; ``mode`` is 'deadline' or 'one_to_one'.
+
+    ``allowed_lateness_ms`` (deadline mode) reports a missing side as soon as
+    the event time of both streams, less that lateness, has passed the row's
+    time plus the wait; a row arriving later than that lateness could then
+    pair with a row already reported.  Without it, missing sides are
+    reported at end of input, which is exact whatever the arrival order.
+    """
 
     def __init__(self, spark: SparkSession, mode: str = "deadline", wait_ms: int = WAIT_MS,
-                 root: str | None = None):
+                 root: str | None = None, allowed_lateness_ms: int | None = None):
         self.job = MicroBatchJob(spark, f"payment_{mode}_stream", root)
         self.mode, self.wait_ms = mode, wait_ms
+        self.lateness = allowed_lateness_ms
+
+    def _clock(self, batch_id: int, new_app: DataFrame, new_tp: DataFrame):
+        """(event time of both streams before this batch, after it)."""
+        prev = self.job.state("clock", batch_id)
+        prev_row = prev.first() if prev is not None else None
+        a = new_app.agg(F.max("ts_ms")).first()[0]
+        t = new_tp.agg(F.max("ts_ms")).first()[0]
+        old_a, old_t = (prev_row.app, prev_row.tp) if prev_row else (None, None)
+        app = max([v for v in (old_a, a) if v is not None], default=None)
+        tp = max([v for v in (old_t, t) if v is not None], default=None)
+        self.job.put_state("clock", batch_id, self.job.spark.createDataFrame(
+            [(app, tp)], "app bigint, tp bigint"))
+        before = min(old_a, old_t) if old_a is not None and old_t is not None else None
+        after = min(app, tp) if app is not None and tp is not None else None
+        return before, after
+
+    def _expired(self, batch_id: int, new_app: DataFrame, new_tp: DataFrame) -> DataFrame | None:
+        """Missing sides whose deadline the event time of both streams has passed."""
+        before, after = self._clock(batch_id, new_app, new_tp)
+        if after is None:
+            return None
+        horizon = after - self.wait_ms - self.lateness      # rows with ts < horizon are due
+        since = None if before is None else before - self.wait_ms - self.lateness
+
+        def due(side: str, schema: str, new: DataFrame) -> DataFrame:
+            kept = self.job.all_state(side, batch_id, schema)
+            window = F.col("ts_ms") < horizon
+            if since is not None:
+                window = window & (F.col("ts_ms") >= since)
+            cands = kept.where(window).unionByName(new.where(F.col("ts_ms") < horizon))
+            done = self.job.all_state(f"reported_{side}", batch_id, "seq bigint")
+            return cands.dropDuplicates(["seq"]).join(done, "seq", "left_anti")
+
+        app_due = self.job.put_state("due_app", batch_id, due("app", APP_SCHEMA, new_app))
+        tp_due = self.job.put_state("due_third_party", batch_id,
+                                    due("third_party", TP_SCHEMA, new_tp))
+        lows = [v for v in (app_due.agg(F.min("ts_ms")).first()[0],
+                            tp_due.agg(F.min("ts_ms")).first()[0]) if v is not None]
+        if not lows:
+            return None
+        low = min(lows) - self.wait_ms
+
+        def around(side: str, schema: str) -> DataFrame:
+            rows = self.job.all_state(side, batch_id + 1, schema)
+            return rows.where(F.col("ts_ms").between(low, horizon + self.wait_ms))
+
+        missing_app = deadline_outcomes(app_due, around("third_party", TP_SCHEMA), self.wait_ms) \
+            .where(F.col("status") == "third_party_missing")
+        missing_tp = deadline_outcomes(around("app", APP_SCHEMA), tp_due, self.wait_ms) \
+            .where(F.col("status") == "app_missing")
+        out = self.job.put_state("expired_staged", batch_id,
+                                 missing_app.unionByName(missing_tp).select(*OUT))
+        self.job.append_state("reported_app", batch_id,
+                              out.where(F.col("app_seq").isNotNull()).select(F.col("app_seq").alias("seq")))
+        self.job.append_state("reported_third_party", batch_id,
+                              out.where(F.col("third_party_seq").isNotNull())
+                              .select(F.col("third_party_seq").alias("seq")))
+        return out
 
     def _new(self, batch: DataFrame, side: str, schema: str, batch_id: int,
              lo: int, hi: int) -> tuple[DataFrame, DataFrame]:
@@ -72,9 +138,13 @@ class PaymentStreams:
             return
         a_old, a_new = normalised_app(seen_app), normalised_app(new_app)
         t_old, t_new = normalised_third_party(seen_tp), normalised_third_party(new_tp)
-        fresh_pairs = (pairs_within(a_new, t_old.unionByName(t_new), self.wait_ms)
-                       .unionByName(pairs_within(a_old, t_new, self.wait_ms)))
-        self.job.emit("outcomes", batch_id, fresh_pairs.select(*OUT))
+        fresh = (pairs_within(a_new, t_old.unionByName(t_new), self.wait_ms)
+                 .unionByName(pairs_within(a_old, t_new, self.wait_ms))).select(*OUT)
+        if self.lateness is not None:
+            expired = self._expired(batch_id, new_app, new_tp)
+            if expired is not None:
+                fresh = fresh.unionByName(expired)
+        self.job.emit("outcomes", batch_id, fresh)
 
     def run(self, stream: DataFrame, end_of_input: bool = True) -> DataFrame:
         self.job.run(stream, self.process)
@@ -83,6 +153,9 @@ class PaymentStreams:
             tp = self.job.all_state("third_party", 2**62, TP_SCHEMA)
             if self.mode == "deadline":
                 final = deadline_outcomes(app, tp, self.wait_ms).where(F.col("status") != "matched")
+                for side, col in (("app", "app_seq"), ("third_party", "third_party_seq")):
+                    done = self.job.all_state(f"reported_{side}", 2**62, "seq bigint")
+                    final = final.join(done.select(F.col("seq").alias(col)), col, "left_anti")
             else:
                 final = one_to_one(app, tp, self.wait_ms)
             self.job.emit("outcomes", FINAL, final.select(*OUT))
