@@ -83,13 +83,16 @@ def user_field_lines(spark: SparkSession, folder: str) -> DataFrame:
     return field_lines(read_table(spark, folder, "visits"))
 
 
+ROUTED_SCHEMA = "seq bigint, user string, url string, ts_ms bigint, route string"
+
+
 def split_side_output(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the main and side outputs, then returns both read back, tagged."""
     out = run_folder(spark, "split_side_output")
-    main, side = write_routes(route_user(read_table(spark, folder, "visits")), out)
-    cols = ["seq", "user", "url", "ts_ms"]
-    return (spark.read.parquet(main).select(*cols, F.lit("main").alias("route"))
-            .unionByName(spark.read.parquet(side).select(*cols, F.lit("side").alias("route"))))
+    write_routes(route_user(read_table(spark, folder, "visits")), out)
+    # Read with the schema: a route without rows has no folder to infer it from.
+    return spark.read.schema(ROUTED_SCHEMA).parquet(out).select(
+        "seq", "user", "url", "ts_ms", "route")
 
 
 def custom_user_partitioning(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,10 +102,15 @@ def write_ingest(feed: DataFrame, path: str) -> tuple[str, str]:
     return typed, quarantine
 
 
+TYPED_SCHEMA = ("seq bigint, user string, url string, sensor_id string, vc int, "
+                "order_id string, event_type string, provider string, detail_id string, "
+                "sku_name string, ts_ms bigint, topic string")
+
+
 def feed_line_ingest(spark: SparkSession, folder: str) -> DataFrame:
     typed, _ = write_ingest(read_table(spark, folder, "feed_lines"),
                             run_folder(spark, "feed_line_ingest"))
-    return spark.read.parquet(typed).select(*OUTPUT)
+    return spark.read.schema(TYPED_SCHEMA).parquet(typed).select(*OUTPUT)
 
 
 FEED_INGEST_SQL = r"""
