@@ -21,14 +21,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None, schema=None) -> DataFrame:
-    """One table as a file stream; new files named ``<name>*.parquet`` join it.
+    """One table as a file stream.
 
-    A file stream needs a folder, so the folder is read with a name filter.
-    The schema comes from the existing file, since streams do not infer it.
+    A table stored as a folder is streamed as that folder.  A table stored as
+    one file is streamed from its parent folder with a name filter, so new
+    files named ``<name>*.parquet`` join it.  The schema comes from the
+    existing table, since streams do not infer it.
     """
     schema = schema or read_table(spark, folder, name).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    path = table_path(folder, name)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
