@@ -10,10 +10,11 @@ are ignored.  Per type:
   ``max_by`` aggregate, so hot keys are combined map-side;
 * counters (strings with only increments after the last ``set``): the last
   set value plus a sum of valid increments, again an aggregate;
-* strings with appends, lists and sets: the state depends on order, so the
-  key's remaining commands are folded in seq order with ``F.aggregate`` (a
-  JVM higher-order function, no Python).  For strings the fold starts at the
-  last ``set`` and holds only the appended pieces the value itself contains.
+* strings with only appends after the last ``set``: the pieces joined in
+  seq order;
+* strings mixing appends and increments, lists and sets: the state depends
+  on order, so the key's remaining commands are folded in seq order with
+  ``F.aggregate`` (a JVM higher-order function, no Python).
 
 A ``spop`` removes the member with the least ``xxhash64(member, seq)``:
 a seeded, repeatable choice among the members.
@@ -102,16 +103,19 @@ def strings(live: DataFrame) -> DataFrame:
                      .alias("_set")))
     tail = s.join(last_set, "key", "left").where(
         F.col("_set").isNull() | (F.col("seq") > F.col("_set.seq")))
-    shape = tail.groupBy("key").agg(F.count_if(F.col("op") == "append").alias("_appends"))
+    valid = (F.col("op") == "incrby") & _is_int(F.col("value"))
+    shape = tail.groupBy("key").agg(F.count_if(F.col("op") == "append").alias("_appends"),
+                                    F.count_if(valid).alias("_valid_incrs"))
     keys = (s.select("key").distinct().join(last_set, "key", "left")
             .join(shape, "key", "left"))
+    appends = F.coalesce("_appends", F.lit(0))
+    incrs = F.coalesce("_valid_incrs", F.lit(0))
 
     # Increments only after the last set: a sum, combined map-side for hot counters.
-    valid = (F.col("op") == "incrby") & _is_int(F.col("value"))
     sums = (tail.groupBy("key").agg(
         F.try_sum(F.when(valid, F.col("value").cast("bigint"))).alias("_sum"),
         F.count_if(valid).alias("_incrs")))
-    numeric = (keys.where(F.coalesce("_appends", F.lit(0)) == 0).join(sums, "key", "left")
+    numeric = (keys.where(appends == 0).join(sums, "key", "left")
                .withColumn("_base", F.coalesce(F.col("_set.v"), F.lit("0"))))
     base_ok = _is_int(F.col("_base"))
     applied = base_ok & (F.coalesce("_incrs", F.lit(0)) > 0)
@@ -121,17 +125,28 @@ def strings(live: DataFrame) -> DataFrame:
         .otherwise(F.col("_set.v")).alias("value"),
         F.when(applied, "incrby").when(F.col("_set").isNotNull(), "set").alias("last_op"))
 
-    # Appends after the last set: fold the pieces in seq order.
-    folded_keys = keys.where(F.col("_appends") > 0).select("key", "_set")
-    pieces = (tail.join(folded_keys.select("key"), "key", "left_semi")
+    # Only appends after the last set: the pieces joined in seq order, in one pass.
+    joined_keys = keys.where((appends > 0) & (incrs == 0)).select("key", "_set")
+    pieces = (tail.where(F.col("op") == "append").join(joined_keys.select("key"), "key", "left_semi")
               .groupBy("key").agg(F.sort_array(F.collect_list(
-                  F.struct("seq", "op", "value"))).alias("_steps")))
+                  F.struct("seq", F.coalesce("value", F.lit("")).alias("v")))).alias("_p")))
+    joined = (joined_keys.join(pieces, "key").select(
+        "key", F.concat(F.coalesce(F.col("_set.v"), F.lit("")),
+                        F.array_join(F.transform("_p", lambda e: e["v"]), "")).alias("value"),
+        F.lit("append").alias("last_op")))
+
+    # Appends mixed with increments: fold the steps in seq order.
+    folded_keys = keys.where((appends > 0) & (incrs > 0)).select("key", "_set")
+    steps = (tail.join(folded_keys.select("key"), "key", "left_semi")
+             .groupBy("key").agg(F.sort_array(F.collect_list(
+                 F.struct("seq", "op", "value"))).alias("_steps")))
     init = F.struct(F.col("_set.v").alias("v"),
                     F.when(F.col("_set").isNotNull(), "set").alias("op"))
-    folded = (folded_keys.join(pieces, "key")
+    folded = (folded_keys.join(steps, "key")
               .select("key", F.aggregate("_steps", init, _string_step).alias("_r"))
               .select("key", F.col("_r.v").alias("value"), F.col("_r.op").alias("last_op")))
-    return numeric.unionByName(folded).where(F.col("value").isNotNull())
+    return (numeric.unionByName(joined).unionByName(folded)
+            .where(F.col("value").isNotNull()))
 
 
 # ---- lists and sets -------------------------------------------------------------
