@@ -217,8 +217,10 @@ def sorted_sets(live: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -
                       lambda by_key, earlier: [F.sum("n").over(earlier).alias("_below"),
                                                F.sum("n").over(everything).alias("_size")])
     rank = (F.col("_r") - 1 + F.coalesce("_below", F.lit(0))).cast("bigint")
+    # With a single chunk nothing is carried and the chunk holds the whole set.
+    size = F.coalesce(F.col("_size"), F.count(F.lit(1)).over(Window.partitionBy(*scan.part)))
     return rows.select("key", "member", "score", rank.alias("rank"),
-                       (F.col("_size") - 1 - rank).cast("bigint").alias("rev_rank"))
+                       (size - 1 - rank).cast("bigint").alias("rev_rank"))
 
 
 def hashes(live: DataFrame) -> DataFrame:

@@ -165,7 +165,8 @@ def one_to_one(app_events: DataFrame, third_party_events: DataFrame,
                         & (F.col("ts") - F.col("_prev.ts") <= F.lit(wait_ms)))
             .withColumn("_brk", F.when(~F.col("_can"), F.col("_i")))
             .drop("_r", "_lag", "_cn", "_clast"))
-    rows = materialize(rows)
+    if not scan.single:
+        rows = materialize(rows)
 
     # The last row that could not consume before each chunk, and the next
     # chunk's first row (whether it consumes, and its time), from one pass
@@ -179,7 +180,11 @@ def one_to_one(app_events: DataFrame, third_party_events: DataFrame,
         (F.col("f._i") - F.greatest(F.col("f._brk"), F.col("_cb"))) % 2 == 1)
     sums = sums.withColumn("_fc", F.struct(first_consumes.alias("c"), F.col("f.ts").alias("ts")))
     carry = sums.select(*scan.part, "_cb", F.lead("_fc").over(by_key).alias("_next"))
-    rows = rows.join(carry, scan.part, "left")
+    if scan.single:
+        rows = rows.select("*", *[F.lit(None).cast(f.dataType).alias(f.name)
+                                  for f in carry.schema.fields if f.name in ("_cb", "_next")])
+    else:
+        rows = rows.join(carry, scan.part, "left")
     start = F.greatest(F.max("_brk").over(scan.running()), F.col("_cb"))
     rows = (rows.withColumn("_consumes", F.col("_can") & ((F.col("_i") - start) % 2 == 1))
             .withColumn("_last", F.lead("seq").over(w).isNull()))

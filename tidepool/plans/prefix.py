@@ -92,6 +92,8 @@ class ChunkedScan:
         chunk_on = self.order[0]
         self.layout = layout or chunk_layout(df, chunk_on, rows_per_chunk)
         lo, hi, span = self.layout
+        # With one chunk there is nothing to carry: the scan is plain windows.
+        self.single = (hi - lo) < span
         bounded = F.least(F.greatest(F.col(chunk_on), F.lit(lo)), F.lit(hi))
         chunk = F.floor((bounded - F.lit(lo)) / F.lit(span)).cast("bigint")
         present = F.col(chunk_on).isNotNull()
@@ -125,4 +127,7 @@ class ChunkedScan:
         by_key = Window.partitionBy(*self.keys).orderBy(CHUNK)
         earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
         carry = sums.select(*self.part, *carried(by_key, earlier))
+        if self.single:
+            fields = [f for f in carry.schema.fields if f.name not in self.part]
+            return rows.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
         return rows.join(carry, self.part, "left")
