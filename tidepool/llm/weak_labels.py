@@ -26,8 +26,9 @@ from tidepool.sources.tables import read_table
 BUCKETS = 1 << 16
 #: The scorer is fitted on at most this many documents, taken in the order of their hashed ids.
 TRAINING_DOCS = 6_000
-#: Documents with a better chance of being good than this are kept.
-KEEP_ABOVE = 0.5
+#: Documents with a better chance of being good than this are kept; under even
+#: chances, since losing a good document costs more than keeping a bad one.
+KEEP_ABOVE = 0.25
 CACHED_WORDS = 400_000
 SYMBOLS = "#*$%&|<>"
 
@@ -35,6 +36,11 @@ SYMBOLS = "#*$%&|<>"
 GOOD, BAD, NONE = 2, 1, 0
 
 
+#: A labeller calls at most this share of good documents bad, even where it is
+#: the only one to object.
+MOST_FALSE_ALARMS = 0.002
+
+
 @dataclass(frozen=True)
 class LabelModel:
     """Share of good documents, and per labeller the chance of each vote for bad and good ones."""
@@ -73,6 +79,8 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50)
     for _ in range(rounds):
         weight = np.stack([counts * (1 - good), counts * good])
         votes = np.stack([[np.bincount(patterns[:, i], w, 3) + 0.1 for w in weight] for i in range(n)])
+        votes /= votes.sum(axis=2, keepdims=True)
+        votes[:, 1, BAD] = np.minimum(votes[:, 1, BAD], MOST_FALSE_ALARMS)
         model = LabelModel((weight[1].sum() + 1) / (counts.sum() + 2),
                            votes / votes.sum(axis=2, keepdims=True))
         good = model.posterior(patterns)
