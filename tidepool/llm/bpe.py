@@ -158,7 +158,7 @@ class Codec:
         split = [self.chunks(t) for t in texts]
         if len(self.known) > CACHED_CHUNKS:
             self.known = {}
-        new = list(set(chain.from_iterable(split)) - self.known.keys())
+        new = [c for c in set(chain.from_iterable(split)) if c not in self.known]
         found = self.encode_chunks([c for c in new if len(c) <= self.leaf_chars])
         found |= {c: self.encode_chunk(c) for c in new if len(c) > self.leaf_chars}
         found = {c: (ids, b"".join(map(self.bytes_of.__getitem__, ids)))
