@@ -153,7 +153,8 @@ def strings(live: DataFrame) -> DataFrame:
 
 def _list_step(acc: Column, x: Column) -> Column:
     v = x["value"]
-    n = x["field"].try_cast("int")
+    n = F.greatest(F.lit(1 - 2**31), F.least(
+        F.lit(2**31 - 1), x["field"].try_cast("bigint"))).cast("int")
     hits = F.filter(F.transform(acc, lambda e, i: F.when(e == v, i)), lambda p: p.isNotNull())
     k = F.abs(n)
     head_limit = F.when(F.size(hits) >= k, F.get(hits, k - 1)).otherwise(F.lit(2**31 - 1))
@@ -265,18 +266,6 @@ def set_difference(live: DataFrame, pairs: DataFrame) -> DataFrame:
     return a.join(b, ["key_b", "member"], "left_anti").select("key_a", "key_b", "member")
 
 
-def neighbour_set_pairs(live: DataFrame, buckets: int = 1024) -> DataFrame:
-    """Pairs of set keys: each key with the next set key of its hash bucket, in key order.
-
-    Hash buckets keep the pairing window parallel however many set keys exist.
-    """
-    keys = sets(live).select("key").withColumn(
-        "_b", F.pmod(F.xxhash64("key"), F.lit(buckets)))
-    w = Window.partitionBy("_b").orderBy("key")
-    return (keys.select(F.col("key").alias("key_a"), F.lead("key").over(w).alias("key_b"))
-            .where(F.col("key_b").isNotNull()))
-
-
 def keyspace(live: DataFrame) -> DataFrame:
     """One row per live key: type and size (bytes for strings, elements otherwise)."""
     parts = [
@@ -334,5 +323,7 @@ def kv_keyspace_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kv_set_difference(spark: SparkSession, folder: str) -> DataFrame:
-    live = _live(spark, folder)
-    return set_difference(live, neighbour_set_pairs(live))
+    """Set differences for every pair of keys in the ``kv_set_pairs`` table."""
+    pairs = read_table(spark, folder, "kv_set_pairs").select(
+        F.col("left_key").alias("key_a"), F.col("right_key").alias("key_b")).distinct()
+    return set_difference(_live(spark, folder), pairs)

@@ -29,7 +29,7 @@ def jump_alarms(readings: DataFrame, threshold: int = JUMP,
                       lambda by_key, earlier: [F.lag("_last").over(by_key).alias("_carry")],
                       from_source=True)
     prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
-    alarm = F.coalesce(F.abs(F.col("vc") - prev) > F.lit(threshold), F.lit(False))
+    alarm = F.coalesce(F.abs(F.col("vc").cast("bigint") - prev) > F.lit(threshold), F.lit(False))
     return rows.select("seq", "id", "vc", alarm.alias("alarm"))
 
 

@@ -7,9 +7,8 @@ rows that arrive in the same batch as the row that made them late; instead
 each micro-batch is classified with the chunked prefix maximum used in batch
 (``with_prior_max``) seeded with the greatest event time of earlier batches.
 
-Micro-batches follow seq order.  Within a batch copies are removed by seq;
-a row whose seq is not above the greatest seq of earlier batches is a
-redelivered copy.  State per job: that clock (greatest ts and seq) and the
+Files may arrive in any order.  The stream drops a row only if its seq was
+delivered before, which Spark keeps in its own state.  State per job: that clock (greatest ts and seq) and the
 partial aggregates of windows still open, one version per batch.
 """
 
@@ -36,12 +35,9 @@ def _clock(job: MicroBatchJob, batch_id: int) -> tuple[int | None, int | None]:
     return (row.max_ts, row.max_seq) if row else (None, None)
 
 
-def fresh_rows(batch: DataFrame, max_seq: int | None, columns: list[str]) -> DataFrame:
-    """Rows of this micro-batch not delivered before, one per seq."""
-    rows = batch.select(*dict.fromkeys(["seq"] + columns))
-    if max_seq is not None:
-        rows = rows.where(F.col("seq") > F.lit(max_seq))
-    return rows.dropDuplicates(["seq"])
+def fresh_rows(batch: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns of a micro-batch that a job needs; copies are gone already."""
+    return batch.select(*dict.fromkeys(["seq"] + columns))
 
 
 def classify_batch(rows: DataFrame, prior_ts: int | None, columns: list[str],
@@ -82,7 +78,7 @@ class ClosingWindows:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         prior_ts, prior_seq = _clock(self.job, batch_id)
-        rows = fresh_rows(batch, prior_seq, ["ts_ms"] + self.columns)
+        rows = fresh_rows(batch, ["ts_ms"] + self.columns)
         classified = classify_batch(rows, prior_ts, self.columns, self.size_ms)
         end = F.col("window_start_ms") + F.lit(self.size_ms)
         kept = classified.where(F.col("prior").isNull() | (F.col("prior") < end))
@@ -150,7 +146,7 @@ def unique_visitors_job(spark: SparkSession, size_ms: int = WINDOW_MS,
 
 
 def _visits(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table_stream(spark, folder, "visits", max_files_per_trigger=1)
+    return read_table_stream(spark, folder, "visits", max_files_per_trigger=1).dropDuplicates(["seq"])
 
 
 def url_views_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,7 +176,7 @@ class LateWindowCounts:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         prior_ts, prior_seq = _clock(self.job, batch_id)
-        rows = fresh_rows(batch, prior_seq, ["ts_ms", "user", "url"])
+        rows = fresh_rows(batch, ["ts_ms", "user", "url"])
         c = classify_batch(rows, prior_ts, ["user", "url"], self.size_ms)
         end = F.col("window_start_ms") + F.lit(self.size_ms)
         wm = F.col("prior") - F.lit(self.delay_ms)
