@@ -30,9 +30,9 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 WORD_START = re.compile(r"(?= [^\s\x1c-\x1f])")
 
 #: Characters of text whose chunks are looked up together.
-CHARS_AT_ONCE = 1 << 22
+CHARS_AT_ONCE = 1 << 20
 #: Chunks that a task remembers, and the longest that is worth remembering.
-CACHED_CHUNKS, CACHED_CHARS = 400_000, 64
+CACHED_CHUNKS, CACHED_CHARS = 200_000, 64
 #: New chunks that are encoded in one run.
 RUN_CHUNKS = 512
 #: Longest unsplit stretch that is encoded in one piece.

@@ -41,3 +41,17 @@ def with_size_checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     rows are the same.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def with_found(docs: DataFrame, found: DataFrame, id_col: str, max_rows: int = 1_000_000) -> DataFrame:
+    """``docs`` left-joined to ``found`` (column ``_doc``), where ``found`` covers part of the ids.
+
+    With at most ``max_rows`` ids to look for, only the texts that have a match
+    are shuffled; beyond that all are.  The joined rows are the same.
+    """
+    same = F.col(id_col) == F.col("_doc")
+    if found.limit(max_rows + 1).count() > max_rows:
+        return docs.join(found, same, "left")
+    ids = F.broadcast(found.select(F.col("_doc").alias(id_col)).distinct())
+    return docs.join(ids, id_col, "left_semi").join(found, same).unionByName(
+        docs.join(ids, id_col, "left_anti"), allowMissingColumns=True)

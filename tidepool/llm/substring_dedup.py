@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import stored
+from tidepool.llm.common import stored, with_found, with_size_checked_broadcast
 from tidepool.sources.tables import read_table
 
 #: Odd multiplier of the rolling hash, and its inverse modulo 2 ** 64.
@@ -27,6 +27,8 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Windows whose anchors are found at once; their positions fit POSITION_BITS.
 WINDOWS_AT_ONCE, POSITION_BITS = 1 << 20, 21
+#: A table of more ids or hashes than this is joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -108,11 +110,14 @@ def repeated_spans(docs: DataFrame, window: int = 400, id_col: str = "doc_id",
 
     rows = stored(texts.mapInArrow(
         found_anchors, f"doc {kind}, h long, c long, anchor int, first int, last int"), "anchors")
-    # One class for each kind of surroundings; those alone with their hash are unique text.
+    again = stored(rows.groupBy("h").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("h"),
+                   "anchor-hashes")
+    rows = stored(rows.join(with_size_checked_broadcast(again, BROADCAST_ROWS), "h", "left_semi"),
+                  "repeated-anchors")
+    # One class for each kind of surroundings.
     classes = rows.groupBy("h", "c").agg(F.count(F.lit(1)).alias("n"),
                                          F.min(F.xxhash64("doc", "anchor")).alias("one"))
-    kinds = classes.groupBy("h").agg(F.count(F.lit(1)).alias("kinds"), F.max("n").alias("most")).filter(
-        "kinds > 1 or most > 1").select("h", "kinds")
+    kinds = classes.groupBy("h").agg(F.count(F.lit(1)).alias("kinds"))
     classes = stored(classes.join(kinds, "h"), "anchor-classes")
     met = stored(rows.join(classes, ["h", "c"]), "met-anchors")
     whole = met.filter("n > 1").select("doc", F.col("first").alias("start"),
@@ -138,7 +143,9 @@ def repeated_spans(docs: DataFrame, window: int = 400, id_col: str = "doc_id",
                      pa.array(starts, pa.int32()), pa.array(spread("open"))],
                     names=["doc", "h", "anchor", "start", "open"])
 
-    windows = stored(texts.join(lists, "doc").select("doc", "text", "asked").mapInArrow(
+    open_texts = texts.join(with_size_checked_broadcast(lists.select("doc"), BROADCAST_ROWS), "doc",
+                            "left_semi").join(lists, "doc").select("doc", "text", "asked")
+    windows = stored(open_texts.mapInArrow(
         found_windows, f"doc {kind}, h long, anchor int, start int, open boolean"), "open-windows")
     shared = windows.groupBy("h").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("h")
     # The windows of an anchor all contain it, so their union has no gap.
@@ -177,8 +184,8 @@ def without_repeats(docs: DataFrame, window: int = 400, id_col: str = "doc_id",
 
     kind = docs.schema[id_col].dataType.simpleString()
     spans = stored(repeated_spans(docs, window, id_col, text_col), "repeated-spans")
-    return (docs.select(id_col, F.col(text_col).cast("binary").alias("_text"))
-            .join(spans, F.col(id_col) == F.col("doc"), "left").select(id_col, "_text", "spans")
+    texts = docs.select(id_col, F.col(text_col).cast("binary").alias("_text"))
+    return (with_found(texts, spans.withColumnRenamed("doc", "_doc"), id_col).select(id_col, "_text", "spans")
             .mapInArrow(cut, f"`{id_col}` {kind}, n_bytes long, kept binary, removed {SPANS}"))
 
 

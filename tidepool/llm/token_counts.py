@@ -88,13 +88,13 @@ class PrefixCounter:
         """Tokens of a part of a text that no token crosses."""
         count = self.known.get(chunk)
         if count is None:
-            if len(self.follows) > 4 * CACHED_CHUNKS:
+            if len(self.follows) > 8 * CACHED_CHUNKS:
                 self.follows.clear()
             stretches = self.pattern.findall(chunk)
             count = (sum(map(self.chunk_count, stretches)) if len(stretches) > 1
                      else self.prefix_counts(chunk)[-1])
             if len(chunk) <= CACHED_CHARS:
-                if len(self.known) > 2 * CACHED_CHUNKS:
+                if len(self.known) > 4 * CACHED_CHUNKS:
                     self.known.clear()
                 self.known[chunk] = count
         return count
