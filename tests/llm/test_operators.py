@@ -207,3 +207,13 @@ def test_empty_table(spark, docs):
     assert quality_rules.rule_ledger(none).count() == simhash.near_duplicates(none).count() == 0
     assert line_dedup.without_repeated_lines(none).count() == substring_dedup.without_repeats(none).count() == 0
     assert bpe.encode_decode(none, bpe.tokenizer_json()).count() == 0
+
+
+def test_lines_one_edit_apart_share_an_index_key():
+    line = "the quick brown fox jumps over the lazy dog é𝄞!"
+    edited = [line[:i] + new + line[i + cut:] for i in range(len(line) + 1)
+              for new, cut in (("X", 0), ("", 1), ("Y", 1))]
+    own, other, *keys = line_dedup.index_keys(
+        [line, "an unrelated line of about the same length", *edited]).tolist()
+    assert all(set(own) & set(k) for k in keys)
+    assert not set(own) & set(other)

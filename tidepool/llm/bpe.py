@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from tidepool.llm.common import text_groups
 from tidepool.sources.tables import read_table
 
 #: The public split pattern of byte-level BPE vocabularies.
@@ -29,8 +30,6 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 #: A cut before a space whose next character is white space for no library.
 WORD_START = re.compile(r"(?= [^\s\x1c-\x1f])")
 
-#: Characters of text whose chunks are looked up together.
-CHARS_AT_ONCE = 1 << 20
 #: Chunks that a task remembers, and the longest that is worth remembering.
 CACHED_CHUNKS, CACHED_CHARS = 200_000, 64
 #: New chunks that are encoded in one run.
@@ -60,19 +59,6 @@ def byte_letters() -> str:
     return "".join(chr(b if b in shown else next(spare)) for b in range(256))
 
 
-def text_groups(texts: Iterable[str]) -> Iterator[list[str]]:
-    """The texts in order, in lists of about CHARS_AT_ONCE characters."""
-    group, chars = [], 0
-    for text in texts:
-        group.append(text)
-        chars += len(text)
-        if chars >= CHARS_AT_ONCE:
-            yield group
-            group, chars = [], 0
-    if group:
-        yield group
-
-
 class Codec:
     """Encodes and decodes texts exactly as the tokenizers library does."""
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from tidepool.session import run_folder
 
 #: Runs of space and the control characters tab to carriage return.
 WHITE_SPACE = r"[ \t-\r]+"
+#: Characters of text that a task works on together.
+CHARS_AT_ONCE = 1 << 20
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -55,3 +57,16 @@ def with_found(docs: DataFrame, found: DataFrame, id_col: str, max_rows: int = 1
     ids = F.broadcast(found.select(F.col("_doc").alias(id_col)).distinct())
     return docs.join(ids, id_col, "left_semi").join(found, same).unionByName(
         docs.join(ids, id_col, "left_anti"), allowMissingColumns=True)
+
+
+def text_groups(texts: Iterable[str]) -> Iterator[list[str]]:
+    """The texts in order, in lists of about CHARS_AT_ONCE characters."""
+    group, chars = [], 0
+    for text in texts:
+        group.append(text)
+        chars += len(text)
+        if chars >= CHARS_AT_ONCE:
+            yield group
+            group, chars = [], 0
+    if group:
+        yield group

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.bpe import (CACHED_CHARS, CACHED_CHUNKS, PATTERN, WORD_START, byte_letters,
-                              text_groups, tokenizer_json)
+                              tokenizer_json)
+from tidepool.llm.common import text_groups
 from tidepool.sources.tables import read_table
 
 
