@@ -2,6 +2,7 @@
 
 import math
 import re
+from hashlib import md5
 
 INT = re.compile(r"^[+-]?[0-9]+$")
 KIND = {"set": "string", "append": "string", "incrby": "string", "lpush": "list",
@@ -16,11 +17,8 @@ def _int(s):
     return v if -2**63 <= v < 2**63 else None
 
 
-def replay(rows, pick=None):
-    """rows: (seq, key, op, field, value, score); returns {key: (kind, state, last_op)}.
-
-    ``pick(key, members, seq)`` chooses the member an ``spop`` removes.
-    """
+def replay(rows):
+    """rows: (seq, key, op, field, value, score); returns {key: (kind, state, last_op)}."""
     db = {}
     for seq, key, op, field, value, score in sorted(rows, key=lambda r: r[0]):
         if op == "del":
@@ -49,9 +47,9 @@ def replay(rows, pick=None):
             elif op == "lpop":
                 items = items[1:]
             else:
-                n = _int(field)
-                if n is None or not -2**31 <= n < 2**31:
+                if field is None or not INT.match(field):
                     continue
+                n = int(field)
                 hits = [i for i, e in enumerate(items) if e == value]
                 if n > 0:
                     drop = set(hits[:n])
@@ -69,7 +67,7 @@ def replay(rows, pick=None):
             if op == "sadd" and field is not None:
                 members.add(field)
             elif op == "spop" and members:
-                members.remove(pick(key, members, seq) if pick else min(members))
+                members.remove(min(members, key=lambda m: md5(f"{seq}:{m}".encode()).digest()))
             if members:
                 db[key] = ("set", members, op)
             else:

@@ -8,18 +8,8 @@ from tidepool.operators import keyspace as ks
 
 @pytest.fixture
 def model(spark, folder):
-    from pyspark.sql import functions as F
     cmds = spark.read.parquet(f"{folder}/kv_commands.parquet")
-    rows = [tuple(r) for r in cmds.select("seq", "key", "op", "field", "value", "score").collect()]
-    # The seeded pop choice, hashed by Spark for every member a pop could see.
-    added = cmds.where("op = 'sadd'").select("key", F.col("field").alias("m")).distinct()
-    pops = cmds.where("op = 'spop'").select("key", "seq")
-    hashed = {(r.key, r.m, r.seq): r.h for r in added.join(pops, "key").select(
-        "key", "m", "seq", F.xxhash64("m", "seq").alias("h")).collect()}
-
-    def pick(key, members, seq):
-        return min(members, key=lambda m: (hashed[(key, m, seq)], m))
-    return replay(rows, pick)
+    return replay([tuple(r) for r in cmds.select("seq", "key", "op", "field", "value", "score").collect()])
 
 
 @pytest.fixture
@@ -91,6 +81,32 @@ def test_set_difference(spark, live):
     assert got == ["1", "2", "3"]
 
 
+def test_emptied_keys_large_numbers_and_odd_counts(spark):
+    top = str(2**63 - 1)
+    steps = [("a", "lpush", None, "x"), ("a", "set", None, "ignored"), ("a", "lpop", None, None),
+             ("a", "set", None, "text"), ("a", "lpush", None, "ignored"),
+             ("b", "sadd", "m", None), ("b", "spop", None, None), ("b", "lpush", None, "1"),
+             ("b", "lpush", None, "2"), ("b", "hset", "f", "ignored"),
+             ("c", "lpush", None, "x"), ("c", "set", None, "ignored"), ("c", "lrem", "0", "x"),
+             ("d", "set", None, top), ("d", "incrby", None, "1"), ("d", "incrby", None, "-2"),
+             ("e", "incrby", None, top), ("e", "incrby", None, top), ("e", "incrby", None, "-1"),
+             *[("f", "lpush", None, v) for v in "xyxx"], ("f", "lrem", str(2**40), "x"),
+             *[("g", "lpush", None, v) for v in "xyx"], ("g", "lrem", None, "x"), ("g", "lrem", "one", "x"),
+             ("h", "sadd", "a", None), ("h", "sadd", "b", None), ("h", "spop", None, None)]
+    rows = [(seq, *step, None) for seq, step in enumerate(steps)]
+    live = ks.live_commands(spark.createDataFrame(
+        rows, "seq long, key string, op string, field string, value string, score double"))
+    want = replay(rows)
+    assert {r.key: r.value for r in ks.strings(live).collect()} == \
+        {k: v[1] for k, v in want.items() if v[0] == "string"} == \
+        {"a": "text", "d": str(2**63 - 3), "e": str(2**63 - 2)}
+    assert {r.key: r["items"] for r in ks.lists(live).collect()} == \
+        {k: v[1] for k, v in want.items() if v[0] == "list"} == \
+        {"b": ["2", "1"], "f": ["y"], "g": ["x", "y", "x"]}
+    assert {r.key: set(r["items"]) for r in ks.sets(live).collect()} == \
+        {k: v[1] for k, v in want.items() if v[0] == "set"}
+
+
 def test_commands_fixture(spark):
     rows = [(1, "s:k", "set", None, "v1", None), (2, "s:k", "append", None, "v2", None),
             (3, "c:k", "incrby", None, "5", None),

@@ -4,7 +4,7 @@ Input: ``kv_commands(seq, key, op, field, value, score)``, applied per key in
 seq order.  Only the commands after a key's last ``del`` can matter, so the
 first step is one aggregate (the last ``del`` per key) and a join.  The key's
 type is then fixed by its first creating command; commands of other types
-are ignored.  Per type:
+are ignored until a list or set runs empty.  Per type:
 
 * hashes and sorted sets: the latest value or score per (key, field) is a
   ``max_by`` aggregate, so hot keys are combined map-side;
@@ -16,8 +16,9 @@ are ignored.  Per type:
   on order, so the key's remaining commands are folded in seq order with
   ``F.aggregate`` (a JVM higher-order function, no Python).
 
-A ``spop`` removes the member with the least ``xxhash64(member, seq)``:
-a seeded, repeatable choice among the members.
+An increment that would leave the 64-bit range is ignored.  A ``spop`` removes
+the member with the least MD5 digest of ``seq:member``: a seeded, repeatable
+choice among the members.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.plans.prefix import DEFAULT_ROWS_PER_CHUNK, ChunkedScan
+from tidepool.plans.snapshot import written_once
 from tidepool.sources.tables import read_table
 
 TYPE_OF_OP = {
@@ -54,11 +56,30 @@ def _valid_score() -> Column:
     return F.col("field").isNotNull() & F.col("score").isNotNull() & ~F.isnan("score")
 
 
+def _no_life() -> Column:
+    return F.struct(F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("string").alias("type"),
+                    F.array().cast("array<string>").alias("items"))
+
+
+def _life_step(acc: Column, x: Column) -> Column:
+    """Since when a key exists, as what, and its items if it is a list or set."""
+    items = (F.when(x["type"] == "list", _list_step(acc["items"], x))
+             .when(x["type"] == "set", _set_step(acc["items"], x)).otherwise(acc["items"]))
+    applies = F.when(acc["type"].isNull(), x["creates"]).otherwise(acc["type"] == x["type"])
+    emptied = x["type"].isin("list", "set") & (F.size(items) == 0)
+    return (F.when(~applies, acc).when(emptied, _no_life())
+            .otherwise(F.struct(F.coalesce(acc["seq"], x["seq"]).alias("seq"), x["type"].alias("type"),
+                                items.alias("items"))))
+
+
 def live_commands(commands: DataFrame) -> DataFrame:
     """Commands that shape each key's final value, tagged with the key's type.
 
     Keeps commands after the key's last ``del``, from its first creating
-    command on, of the type that command gave the key.
+    command on, of the type that command gave the key.  A list or set that
+    runs empty ends its key, and the next creating command may give the key
+    another type.  That matters only where commands of several types follow,
+    so just those keys are followed step by step.
     """
     cmds = commands.select("seq", "key", "op", "field", "value", "score")
     last_del = (cmds.where(F.col("op") == "del").groupBy("key")
@@ -72,9 +93,17 @@ def live_commands(commands: DataFrame) -> DataFrame:
                 | ((F.col("op") == "sadd") & F.col("field").isNotNull())
                 | ((F.col("op") == "zadd") & _valid_score())
                 | ((F.col("op") == "hset") & F.col("field").isNotNull()))
-    born = (after.where(creating).groupBy("key")
-            .agg(F.min(F.struct("seq", "type")).alias("_b"))
-            .select("key", F.col("_b.seq").alias("_born"), F.col("_b.type").alias("_type")))
+    first = (after.where(creating).groupBy("key")
+             .agg(F.min(F.struct("seq", "type")).alias("_b"), F.count_distinct("type").alias("_types")))
+    changeable = F.col("_b.type").isin("list", "set") & (F.col("_types") > 1)
+    steps = (after.withColumn("creates", creating)
+             .join(first.where(changeable).select("key"), "key", "left_semi").groupBy("key")
+             .agg(F.sort_array(F.collect_list(F.struct("seq", "op", "field", "value", "type", "creates")))
+                  .alias("_steps")))
+    born = (first.where(~changeable).select("key", "_b.seq", "_b.type")
+            .unionByName(steps.select("key", F.aggregate("_steps", _no_life(), _life_step).alias("_b"))
+                         .select("key", "_b.seq", "_b.type"))
+            .toDF("key", "_born", "_type"))
     return (after.join(born, "key")
             .where((F.col("seq") >= F.col("_born")) & (F.col("type") == F.col("_type")))
             .drop("_del", "_born", "_type"))
@@ -103,26 +132,25 @@ def strings(live: DataFrame) -> DataFrame:
                      .alias("_set")))
     tail = s.join(last_set, "key", "left").where(
         F.col("_set").isNull() | (F.col("seq") > F.col("_set.seq")))
-    valid = (F.col("op") == "incrby") & _is_int(F.col("value"))
-    shape = tail.groupBy("key").agg(F.count_if(F.col("op") == "append").alias("_appends"),
-                                    F.count_if(valid).alias("_valid_incrs"))
-    keys = (s.select("key").distinct().join(last_set, "key", "left")
-            .join(shape, "key", "left"))
-    appends = F.coalesce("_appends", F.lit(0))
-    incrs = F.coalesce("_valid_incrs", F.lit(0))
+    amount = F.when((F.col("op") == "incrby") & _is_int(F.col("value")),
+                    F.col("value").try_cast("decimal(38,0)"))
+    totals = tail.groupBy("key").agg(
+        F.count_if(F.col("op") == "append").alias("_appends"), F.count(amount).alias("_incrs"),
+        F.sum(amount).alias("_sum"), F.sum(F.abs(amount)).alias("_reach"))
+    keys = (s.select("key").distinct().join(last_set, "key", "left").join(totals, "key", "left")
+            .fillna(0, ["_appends", "_incrs"]))
+    appends, incrs = F.col("_appends"), F.col("_incrs")
+    text = F.coalesce(F.col("_set.v"), F.lit("0"))
+    base = F.when(_is_int(text), text.try_cast("decimal(38,0)"))
+    # Where no partial sum can leave 64 bits, the order of increments is free.
+    any_order = base.isNull() | (F.abs(base) + F.col("_reach") <= F.lit(2**63 - 1))
+    summed = (appends == 0) & ((incrs == 0) | any_order)
 
     # Increments only after the last set: a sum, combined map-side for hot counters.
-    sums = (tail.groupBy("key").agg(
-        F.try_sum(F.when(valid, F.col("value").cast("bigint"))).alias("_sum"),
-        F.count_if(valid).alias("_incrs")))
-    numeric = (keys.where(appends == 0).join(sums, "key", "left")
-               .withColumn("_base", F.coalesce(F.col("_set.v"), F.lit("0"))))
-    base_ok = _is_int(F.col("_base"))
-    applied = base_ok & (F.coalesce("_incrs", F.lit(0)) > 0)
-    numeric = numeric.select(
+    applied = base.isNotNull() & (incrs > 0)
+    numeric = keys.where(summed).select(
         "key",
-        F.when(applied, (F.col("_base").cast("bigint") + F.col("_sum")).cast("string"))
-        .otherwise(F.col("_set.v")).alias("value"),
+        F.when(applied, (base + F.col("_sum")).cast("string")).otherwise(F.col("_set.v")).alias("value"),
         F.when(applied, "incrby").when(F.col("_set").isNotNull(), "set").alias("last_op"))
 
     # Only appends after the last set: the pieces joined in seq order, in one pass.
@@ -135,8 +163,8 @@ def strings(live: DataFrame) -> DataFrame:
                         F.array_join(F.transform("_p", lambda e: e["v"]), "")).alias("value"),
         F.lit("append").alias("last_op")))
 
-    # Appends mixed with increments: fold the steps in seq order.
-    folded_keys = keys.where((appends > 0) & (incrs > 0)).select("key", "_set")
+    # Appends mixed with increments, or sums near the limit: fold the steps in seq order.
+    folded_keys = keys.where(~summed & (incrs > 0)).select("key", "_set")
     steps = (tail.join(folded_keys.select("key"), "key", "left_semi")
              .groupBy("key").agg(F.sort_array(F.collect_list(
                  F.struct("seq", "op", "value"))).alias("_steps")))
@@ -153,8 +181,10 @@ def strings(live: DataFrame) -> DataFrame:
 
 def _list_step(acc: Column, x: Column) -> Column:
     v = x["value"]
-    n = F.greatest(F.lit(1 - 2**31), F.least(
-        F.lit(2**31 - 1), x["field"].try_cast("bigint"))).cast("int")
+    # No list has more elements than an int counts, so larger counts mean the same.
+    most = 2**31 - 1
+    count = F.when(x["field"].rlike(_INTEGER), x["field"].try_cast("decimal(38,0)"))
+    n = F.when(count > most, most).when(count < -most, -most).otherwise(count).cast("int")
     hits = F.filter(F.transform(acc, lambda e, i: F.when(e == v, i)), lambda p: p.isNotNull())
     k = F.abs(n)
     head_limit = F.when(F.size(hits) >= k, F.get(hits, k - 1)).otherwise(F.lit(2**31 - 1))
@@ -170,8 +200,8 @@ def _list_step(acc: Column, x: Column) -> Column:
 
 
 def _set_step(acc: Column, x: Column) -> Column:
-    chosen = F.array_min(F.transform(acc, lambda m: F.struct(F.xxhash64(m, x["seq"]).alias("h"),
-                                                              m.alias("m"))))["m"]
+    digest = lambda m: F.md5(F.concat_ws(":", x["seq"].cast("string"), m))
+    chosen = F.array_min(F.transform(acc, lambda m: F.struct(digest(m).alias("h"), m.alias("m"))))["m"]
     return (F.when((x["op"] == "sadd") & x["field"].isNotNull(),
                    F.array_union(acc, F.array(x["field"])))
             .when((x["op"] == "spop") & (F.size(acc) > 0), F.array_remove(acc, chosen))
@@ -218,10 +248,8 @@ def sorted_sets(live: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -
                       lambda by_key, earlier: [F.sum("n").over(earlier).alias("_below"),
                                                F.sum("n").over(everything).alias("_size")])
     rank = (F.col("_r") - 1 + F.coalesce("_below", F.lit(0))).cast("bigint")
-    # With a single chunk nothing is carried and the chunk holds the whole set.
-    size = F.coalesce(F.col("_size"), F.count(F.lit(1)).over(Window.partitionBy(*scan.part)))
     return rows.select("key", "member", "score", rank.alias("rank"),
-                       (size - 1 - rank).cast("bigint").alias("rev_rank"))
+                       (F.col("_size") - 1 - rank).cast("bigint").alias("rev_rank"))
 
 
 def hashes(live: DataFrame) -> DataFrame:
@@ -287,7 +315,7 @@ def keyspace(live: DataFrame) -> DataFrame:
 
 
 def _live(spark: SparkSession, folder: str) -> DataFrame:
-    return live_commands(read_table(spark, folder, "kv_commands"))
+    return written_once(live_commands(read_table(spark, folder, "kv_commands")), "live-commands")
 
 
 def kv_strings(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,9 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidepool.session import run_folder
+
 _PREFIX = "version-"
 
 
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as a table in the shared work folder, so later steps read it instead of computing it."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
