@@ -1,6 +1,7 @@
 import pytest
 
 from compare import assert_same, duck
+from tidepool.plans.prefix import CHUNK, ChunkedScan
 from tidepool.operators import lateness as lt
 from tidepool.operators import running as rn
 
@@ -62,3 +63,10 @@ def test_late_fixture(spark):
     got = {r.seq: r["class"] for r in lt.classify(df, rows_per_chunk=2).collect()}
     assert got == {1: "on_time", 2: "on_time", 3: "late_accepted", 4: "on_time",
                    5: "late_accepted", 6: "on_time", 7: "too_late"}
+
+
+def test_a_far_off_value_leaves_other_chunks_small(spark):
+    rows = spark.range(1000).union(spark.range(10**15, 10**15 + 1)).toDF("seq")
+    scan = ChunkedScan(rows, [], "seq", rows_per_chunk=10)
+    sizes = [r["count"] for r in scan.rows.groupBy(CHUNK).count().collect()]
+    assert sum(sizes) == 1001 and max(sizes) <= 40

@@ -19,9 +19,12 @@ HISTORY = 5
 
 
 def jump_alarms(readings: DataFrame, threshold: int = JUMP,
-                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """Alarm when a level differs from the sensor's previous level by more than ``threshold``."""
-    scan = ChunkedScan(readings.select("seq", "id", "vc"), ["id"], "seq", rows_per_chunk)
+                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Alarm when a level differs from the sensor's previous level by more than ``threshold``.
+
+    ``keep`` names further columns of the readings to return.
+    """
+    scan = ChunkedScan(readings.select("seq", "id", "vc", *keep), ["id"], "seq", rows_per_chunk)
     w = scan.ordered()
     rows = (scan.rows.withColumn("_first", F.row_number().over(w) == 1)
             .withColumn("_prev", F.lag("vc").over(w)))
@@ -30,16 +33,15 @@ def jump_alarms(readings: DataFrame, threshold: int = JUMP,
                       from_source=True)
     prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
     alarm = F.coalesce(F.abs(F.col("vc").cast("bigint") - prev) > F.lit(threshold), F.lit(False))
-    return rows.select("seq", "id", "vc", alarm.alias("alarm"))
+    return rows.select("seq", "id", "vc", alarm.alias("alarm"), *keep)
 
 
 def alarm_rate(readings: DataFrame, threshold: int = JUMP, bucket_ms: int = 3_600_000,
                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per sensor and event-time hour: readings, jump alarms and the alarm share."""
-    alarms = jump_alarms(readings, threshold, rows_per_chunk)
-    times = readings.select("seq", "ts_ms").dropDuplicates(["seq"])
+    alarms = jump_alarms(readings, threshold, rows_per_chunk, keep=("ts_ms",))
     hour = (F.col("ts_ms") - F.pmod("ts_ms", F.lit(bucket_ms))).alias("hour_start_ms")
-    return (alarms.join(times, "seq").groupBy("id", hour)
+    return (alarms.groupBy("id", hour)
             .agg(F.count(F.lit(1)).alias("readings"), F.count_if("alarm").alias("alarms"))
             .withColumn("alarm_share", F.col("alarms") / F.col("readings")))
 

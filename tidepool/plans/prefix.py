@@ -2,8 +2,8 @@
 
 ``Window.partitionBy(key).orderBy(seq)`` puts every row of a key in one task,
 and ``Window.orderBy(seq)`` puts the whole table in one.  Instead, rows are cut
-into chunks of the arrival order: ``chunk = (seq - min) div span``, with the
-span chosen so that a chunk holds about ``rows_per_chunk`` rows of the table.
+into chunks of the arrival order, with bounds chosen so that a chunk holds
+about ``rows_per_chunk`` rows of the table.
 A prefix value is then
 
     combine(carry of the key's earlier chunks, running value inside the chunk)
@@ -11,15 +11,16 @@ A prefix value is then
 where the carry comes from one small summary row per (key, chunk).  The rows
 are shuffled once, on (key, chunk); deduplication by seq, the in-chunk
 windows, the summaries and the join with the carry all reuse that
-partitioning.  The carry table has one row per (key, chunk), a factor of
-``rows_per_chunk`` smaller than the input; adaptive execution broadcasts it
-when it is small and sort-merge joins it otherwise.
+partitioning.  The carry table has one row per (key, chunk): far fewer than
+the input where keys are large, nearly as many where they are small.  Adaptive
+execution broadcasts it when it is small and sort-merge joins it otherwise.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -29,24 +30,48 @@ from tidepool.session import work_root
 
 DEFAULT_ROWS_PER_CHUNK = 1 << 20
 CHUNK = "_chunk"
+#: Pieces with equally many rows that chunks are measured in.
+PIECES = 32
 
 
-def chunk_layout(df: DataFrame, order: str, rows_per_chunk: int) -> tuple:
-    """(lowest, highest, span) of ``order`` values per chunk, from one small aggregate.
+class ChunkLayout(NamedTuple):
+    """Pieces ``(start, span, first chunk)`` in ascending order, and the highest value."""
 
-    Fractional columns get a fractional span, measured over finite values;
-    infinities fall into the first or last chunk.
+    pieces: list[tuple]
+    highest: float
+
+    def chunk_of(self, value: Column) -> Column:
+        """The chunk that holds a value; chunks are numbered in the order of values."""
+        value = F.greatest(F.least(value, F.lit(self.highest)), F.lit(self.pieces[0][0]))
+        return F.coalesce(*[
+            F.when(value >= F.lit(start), F.lit(first) + F.floor((value - F.lit(start)) / F.lit(span)))
+            for start, span, first in reversed(self.pieces)]).cast("bigint")
+
+
+def chunk_layout(df: DataFrame, order: str, rows_per_chunk: int) -> ChunkLayout:
+    """Chunks of about ``rows_per_chunk`` rows each, from one small aggregate.
+
+    Approximate quantiles cut the values into up to ``PIECES`` pieces with
+    equally many rows, and each piece is cut into equal ranges, so one far-off
+    value stretches the chunks of its own piece only.  Fractional columns are
+    measured over finite values; infinities fall into the first or last chunk.
     """
     c = F.col(order)
     fractional = isinstance(df.schema[order].dataType, (DoubleType, FloatType))
-    finite = ~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))) if fractional else c.isNotNull()
-    lo, hi, n = df.agg(F.min(F.when(finite, c)), F.max(F.when(finite, c)),
-                       F.count(F.lit(1))).first()
-    if not n or lo is None:
-        return 0, 0, 1
     if fractional:
-        return float(lo), float(hi), ((hi - lo) * rows_per_chunk / n) or 1.0
-    return int(lo), int(hi), max(1, math.ceil((hi - lo + 1) * rows_per_chunk / n))
+        c = F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
+    highest, n, cuts = df.agg(
+        F.max(c), F.count(c), F.percentile_approx(c, [i / PIECES for i in range(PIECES)])).first()
+    if not n:
+        return ChunkLayout([(0, 1, 0)], 0)
+    chunks = math.ceil(n / rows_per_chunk)
+    pieces = min(PIECES, chunks)
+    starts = sorted({cuts[i * PIECES // pieces] for i in range(pieces)})
+    parts = math.ceil(chunks / pieces)
+    spans = [(end - start) / parts if fractional else math.ceil((end - start) / parts)
+             for start, end in zip(starts, [*starts[1:], highest])]
+    return ChunkLayout([(start, span or 1, i * (parts + 1))
+                        for i, (start, span) in enumerate(zip(starts, spans))], highest)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -85,21 +110,16 @@ class ChunkedScan:
 
     def __init__(self, df: DataFrame, keys: list[str], order: str | list[str] = "seq",
                  rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-                 layout: tuple | None = None, unique: list[str] | None = None):
+                 layout: ChunkLayout | None = None, unique: list[str] | None = None):
         self.keys = list(keys)
         self.order = [order] if isinstance(order, str) else list(order)
         self.part = self.keys + [CHUNK]
         chunk_on = self.order[0]
         self.layout = layout or chunk_layout(df, chunk_on, rows_per_chunk)
-        lo, hi, span = self.layout
-        # With one chunk there is nothing to carry: the scan is plain windows.
-        self.single = (hi - lo) < span
-        bounded = F.least(F.greatest(F.col(chunk_on), F.lit(lo)), F.lit(hi))
-        chunk = F.floor((bounded - F.lit(lo)) / F.lit(span)).cast("bigint")
         present = F.col(chunk_on).isNotNull()
         for k in self.keys:
             present = present & F.col(k).isNotNull()
-        self.source = df.where(present).withColumn(CHUNK, chunk)
+        self.source = df.where(present).withColumn(CHUNK, self.layout.chunk_of(F.col(chunk_on)))
         self.rows = (self.source.repartition(*[F.col(c) for c in self.part])
                      .dropDuplicates(self.part + (unique or self.order)))
 
@@ -127,7 +147,4 @@ class ChunkedScan:
         by_key = Window.partitionBy(*self.keys).orderBy(CHUNK)
         earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
         carry = sums.select(*self.part, *carried(by_key, earlier))
-        if self.single:
-            fields = [f for f in carry.schema.fields if f.name not in self.part]
-            return rows.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
         return rows.join(carry, self.part, "left")
