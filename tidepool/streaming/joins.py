@@ -52,6 +52,6 @@ def run_to_files(pairs: DataFrame, root: str) -> DataFrame:
 
 
 def order_interval_join_stream(spark: SparkSession, folder: str) -> DataFrame:
-    pairs = interval_join_stream(read_table_stream(spark, folder, "order_info", 1),
-                                 read_table_stream(spark, folder, "order_detail", 1))
+    pairs = interval_join_stream(read_table_stream(spark, folder, "order_info"),
+                                 read_table_stream(spark, folder, "order_detail"))
     return run_to_files(pairs, run_folder(spark, "order_interval_join_stream"))

@@ -164,8 +164,8 @@ class PaymentStreams:
 
 
 def _payments(spark: SparkSession, folder: str) -> DataFrame:
-    return tagged_payments(read_table_stream(spark, folder, "app_events", 1),
-                           read_table_stream(spark, folder, "third_party_events", 1))
+    return tagged_payments(read_table_stream(spark, folder, "app_events"),
+                           read_table_stream(spark, folder, "third_party_events"))
 
 
 def payment_reconcile_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,6 @@ from tidepool.operators.config import config_asof
 from tidepool.operators.running import jump_alarms, recent_values
 from tidepool.sources.tables import read_table_stream
 from tidepool.streaming.engine import MicroBatchJob, exists
-from tidepool.streaming.windows import fresh_rows
 
 SEQ_SCHEMA = "max_seq bigint"
 
@@ -31,6 +30,12 @@ def _max_seq(job: MicroBatchJob, batch_id: int) -> int | None:
     return row.max_seq if row else None
 
 
+def _undelivered(batch: DataFrame, prior: int | None, columns: list[str]) -> DataFrame:
+    """One row for each seq above those of earlier batches."""
+    rows = batch.select("seq", *columns)
+    return (rows if prior is None else rows.where(F.col("seq") > F.lit(prior))).dropDuplicates(["seq"])
+
+
 def _save_seq(job: MicroBatchJob, batch_id: int, rows: DataFrame, prior: int | None) -> None:
     seen = rows.agg(F.max("seq")).first()[0]
     top = max([v for v in (prior, seen) if v is not None], default=None)
@@ -46,7 +51,7 @@ class SensorAlarms:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         prior = _max_seq(self.job, batch_id)
-        rows = fresh_rows(batch, prior, ["id", "vc"]).select("seq", "id", "vc")
+        rows = _undelivered(batch, prior, ["id", "vc"]).select("seq", "id", "vc")
         last = self.job.state("last", batch_id)
         seeded = rows if last is None else last.unionByName(rows)
         alarms = jump_alarms(seeded, self.threshold)
@@ -85,7 +90,7 @@ class UrlHistory:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         prior = _max_seq(self.job, batch_id)
-        rows = fresh_rows(batch.where(F.col("user").isNotNull()), prior, ["user", "url"])
+        rows = _undelivered(batch.where(F.col("user").isNotNull()), prior, ["user", "url"])
         rows = rows.select("seq", "user", "url")
         last = self.job.state("last", batch_id)
         seeded = rows
@@ -126,7 +131,7 @@ class ConfigStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         prior = _max_seq(self.job, batch_id)
-        rows = fresh_rows(batch, prior, ["topic", "line"]).select("seq", "topic", "line")
+        rows = _undelivered(batch, prior, ["topic", "line"]).select("seq", "topic", "line")
         last = self.job.state("config", batch_id)
         seeded = rows if last is None else last.unionByName(rows)
         out = config_asof(seeded)
@@ -146,18 +151,18 @@ class ConfigStream:
 
 def sensor_alarm_stream(spark: SparkSession, folder: str) -> DataFrame:
     return SensorAlarms(spark).run(
-        read_table_stream(spark, folder, "sensor_readings", max_files_per_trigger=1))
+        read_table_stream(spark, folder, "sensor_readings"))
 
 
 def checkpointed_history_restart(spark: SparkSession, folder: str) -> DataFrame:
     job = UrlHistory(spark, fail_on="x")
-    return job.run(lambda: read_table_stream(spark, folder, "visits", max_files_per_trigger=1),
+    return job.run(lambda: read_table_stream(spark, folder, "visits"),
                    {"processingTime": "5 seconds"})
 
 
 def config_mode_stream(spark: SparkSession, folder: str) -> DataFrame:
     return ConfigStream(spark).run(
-        read_table_stream(spark, folder, "feed_lines", max_files_per_trigger=1))
+        read_table_stream(spark, folder, "feed_lines"))
 
 
 HISTORY_SQL = """

@@ -146,7 +146,7 @@ def unique_visitors_job(spark: SparkSession, size_ms: int = WINDOW_MS,
 
 
 def _visits(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table_stream(spark, folder, "visits", max_files_per_trigger=1).dropDuplicates(["seq"])
+    return read_table_stream(spark, folder, "visits").dropDuplicates(["seq"])
 
 
 def url_views_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tidepool.sources.tables import read_table_stream
 from tidepool.streaming.engine import MicroBatchJob
 
 
-def text_folder_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def text_folder_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of plain-text files as a stream of lines (column ``value``)."""
     return spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(path)
 
@@ -37,4 +37,4 @@ class StreamingWordCount:
 
 
 def text_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return StreamingWordCount(spark).run(read_table_stream(spark, folder, "text_lines", 1))
+    return StreamingWordCount(spark).run(read_table_stream(spark, folder, "text_lines"))
