@@ -162,6 +162,25 @@ def test_repeated_passages(docs):
         assert r.kept == bytes(b for i, b in enumerate(text) if i not in gone)
 
 
+def test_windows_of_long_texts_have_one_anchor_each(monkeypatch):
+    monkeypatch.setattr(substring_dedup, "WINDOWS_AT_ONCE", 50)
+    text, roller = bytes(random.Random(5).choices(b"abc", k=1010)), substring_dedup.Roller()
+    hashes = roller.hashes(np.frombuffer(text, np.uint8), 15) >> np.uint64(substring_dedup.POSITION_BITS)
+    want = {}
+    for i in range(len(text) - 29):
+        want.setdefault(i + int(np.argmin(hashes[i:i + 16])), []).append(i)
+    assert [a[2:] for a in substring_dedup.anchors(text, 30, roller)] == [
+        (p, x[0], x[-1]) for p, x in want.items()]
+
+
+def test_long_texts_lose_only_what_repeats(spark):
+    text = random.Random(6).randbytes(1_200_000).hex()
+    again = text[1_048_000:1_049_000]
+    rows = spark.createDataFrame([(1, text), (2, f"<{again}>")], "doc_id long, text string")
+    got = {r.doc_id: r for r in substring_dedup.without_repeats(rows).collect()}
+    assert [tuple(s) for s in got[1].removed] == [(1_048_000, 1_049_000)] and got[2].kept == b"<>"
+
+
 def test_archives_read_back_through_the_index(spark):
     html = ["<p>one</p>", None, "", "<p>one</p>", "é" * 5000, "<p>one</p>"]
     rows = [(i, u, h) for i, (u, h) in enumerate(zip(["http://b.a.com/x y", None, "//", "http://a.com", "x", "x"], html))]

@@ -68,6 +68,7 @@ def anchors(text: bytes, window: int, roller: Roller) -> Iterator[tuple[int, int
     half = window // 2
     reach = window - half
     mask = np.uint64((1 << POSITION_BITS) - 1)
+    held = None
     for at in range(0, len(text) - window + 1, WINDOWS_AT_ONCE):
         part = np.frombuffer(text, np.uint8, min(WINDOWS_AT_ONCE + window - 1, len(text) - at), at)
         hashes = roller.hashes(part, half)
@@ -78,8 +79,15 @@ def anchors(text: bytes, window: int, roller: Roller) -> Iterator[tuple[int, int
             p = int(place[last])
             # Where the text begins or ends within reach, that is part of the surroundings.
             left, right = max(0, at + p - reach), at + p + window
-            yield (int(hashes[p]), xxhash.xxh3_64_intdigest(text[left:right], at + p - left),
-                   at + p, at + first, at + last)
+            first += at
+            if held and held[2] == at + p:  # The anchor also serves the last windows of the part before.
+                first = held[3]
+            elif held:
+                yield held
+            held = (int(hashes[p]), xxhash.xxh3_64_intdigest(text[left:right], at + p - left),
+                    at + p, first, at + last)
+    if held:
+        yield held
 
 
 def _signed(values: list[int]) -> pa.Array:
