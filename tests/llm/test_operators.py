@@ -126,10 +126,17 @@ def test_edit_distance_and_line_dedup(spark):
             (6, line[1:]), (7, f"quite another line that stands only once\n{line}"), (8, line[::-1] + "\n" + line[::-1])]
     got = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id: r.text for r in got.collect()} == {
-        1: rows[0][1], 2: "short", 3: "", 4: None, 5: "", 6: "",
+        1: rows[0][1], 2: "", 3: "", 4: None, 5: "", 6: "",
         7: "quite another line that stands only once", 8: line[::-1]}
 
 
+def test_exact_copies_of_short_lines_go_and_blank_lines_stay(spark):
+    rows = [(1, "Yes.\n\n \nNo.\nYes."), (2, "No.\n\n \nYes!\n-"), (3, "-")]
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.dropped_exact, r.dropped_near) for r in got.collect()} == {
+        1: ("Yes.\n\n \nNo.", 1, 0), 2: ("\n \nYes!\n-", 1, 0), 3: ("", 1, 0)}
+
+
 def test_tokens_equal_the_library(docs):
     definition = bpe.tokenizer_json()
     library = Tokenizer.from_str(definition)
