@@ -107,6 +107,20 @@ def test_benchmark_phrases(spark, docs):
     assert {r.doc_id: (r.n_hit, r["items"]) for r in got.collect()} == want
 
 
+def test_terms_near_each_other(spark, docs):
+    pairs = [("the", "sea"), ("sea", "sea"), ("pool", "tide"), ("é", "absent")]
+    words = {d: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
+             for d, t in enumerate(made_up_texts())}
+    terms = spark.createDataFrame([(t,) for p in pairs for t in p], "term string")
+    index = decontamination.build_index(docs, terms)
+    for distance in (1, 4):
+        want = sorted((a, b, d, i, j) for a, b in pairs for d, w in words.items() for i, x in enumerate(w) if x == a
+                      for j in range(max(0, i - distance), min(len(w), i + distance + 1)) if j != i and w[j] == b)
+        got = decontamination.proximity_matches(
+            index, spark.createDataFrame(pairs, "left string, right string"), distance)
+        assert want and sorted(map(tuple, got.collect())) == want
+
+
 def test_edit_distance_and_line_dedup(spark):
     def distance(a, b):
         row = list(range(len(b) + 1))
