@@ -253,7 +253,34 @@ def test_lines_one_edit_apart_share_an_index_key():
     line = "the quick brown fox jumps over the lazy dog é𝄞!"
     edited = [line[:i] + new + line[i + cut:] for i in range(len(line) + 1)
               for new, cut in (("X", 0), ("", 1), ("Y", 1))]
-    own, other, *keys = line_dedup.index_keys(
-        [line, "an unrelated line of about the same length", *edited]).tolist()
-    assert all(set(own) & set(k) for k in keys)
-    assert not set(own) & set(other)
+    owners, keys = line_dedup.index_keys([line, "an unrelated line of about the same length", *edited])
+    own, other, *rest = (set(keys[owners == i].tolist()) for i in range(len(edited) + 2))
+    assert all(own & k for k in rest)
+    assert not own & other
+
+
+def edited_line(rng, line, edits):
+    for _ in range(edits):
+        at = rng.randrange(len(line))
+        line = line[:at] + rng.choice(["", "X", "Y" + line[at]]) + line[at + 1:]
+    return line
+
+
+def test_lines_within_the_allowed_edits_share_an_index_key():
+    rng = random.Random(7)
+    for size in [*range(32, 140), *range(250, 270), 511, 512, 1023, 1024, 5000] * 4:
+        line = "".join(rng.choices("abcd ", k=size))
+        other = edited_line(rng, line, line_dedup.allowed_edits(size - line_dedup.allowed_edits(size)))
+        owners, keys = line_dedup.index_keys([line, "between", other])
+        assert set(keys[owners == 0].tolist()) & set(keys[owners == 2].tolist())
+
+
+def test_near_lines_equal_brute_force(spark):
+    rng = random.Random(8)
+    lines = ["".join(rng.choices("abcdefgh ", k=k)) for k in (33, 62, 64, 100, 127, 200, 300, 700)]
+    lines += [edited_line(rng, rng.choice(lines), rng.randrange(1, 14)) for _ in range(120)]
+    near = lambda a, b: line_dedup.within_edits(a, b, line_dedup.allowed_edits(min(len(a), len(b))))
+    want = {i: "" if any(near(a, b) for b in lines[:i]) else a for i, a in enumerate(lines)}
+    assert 20 < list(want.values()).count("") < 120
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == want
