@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.session import run_folder
@@ -15,17 +15,23 @@ WHITE_SPACE = r"[ \t-\r]+"
 CHARS_AT_ONCE = 1 << 20
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
+def stored(df: DataFrame, job: str = "work", path: str | None = None) -> DataFrame:
+    """Write ``df`` to the shared work folder, or to ``path``, and read it back.
 
     Later steps then read the table instead of computing it again, and a lost
     executor costs only the tasks that it ran.
     """
-    path = run_folder(df.sparkSession, job)
+    path = path or run_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_stored(spark: SparkSession, path: str) -> None:
+    """Remove a table that the caller stored at a new ``run_folder`` and no longer reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often it is used."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
