@@ -44,6 +44,7 @@ def kept_words(texts, window):
 def test_earlier_windows(spark, monkeypatch, window, at_once, bucket):
     monkeypatch.setattr(windows, "WORDS_AT_ONCE", at_once)
     monkeypatch.setattr(windows, "BUCKET_ROWS", bucket)
+    monkeypatch.setattr(windows, "MET_OFTEN", 1)
     texts = corpus(1)
     docs = spark.createDataFrame([(i, t, "x", -1) for i, t in enumerate(texts)],
                                  "doc_id long, text string, spans string, pair int").repartition(4)
