@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.plans.prefix import DEFAULT_ROWS_PER_CHUNK, ChunkedScan
 from tidepool.plans.snapshot import read_current, write_snapshot
 from tidepool.session import run_folder
 from tidepool.sources.tables import read_table
@@ -55,6 +56,24 @@ def merge(base: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept.unionByName(upserted), rejected.select("seq", "op", "id", "name", "addr")
 
 
+def history(base: DataFrame, changes: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Every version of every row, with the changes that opened and closed it.
+
+    A version ends at the id's next valid change, whatever that is.  Rows of ``base``
+    have no opening change, and open versions no closing one.
+    """
+    valid = changes.where(F.col("op").isin(*VALID_OPS) & F.col("id").isNotNull())
+    scan = ChunkedScan(valid.select("seq", "op", *COLUMNS), ["id"], "seq", rows_per_chunk)
+    inside = scan.rows.withColumn("next", F.lead("seq").over(scan.ordered()))
+    written = scan.carry(inside, [F.min("seq").alias("first")],
+                         lambda by_key, earlier: [F.lead("first").over(by_key).alias("later")], from_source=True)
+    opened = written.where(F.col("op") == "upsert").select(
+        *COLUMNS, F.col("seq").alias("valid_from_seq"), F.coalesce("next", "later").alias("valid_to_seq"))
+    first = valid.groupBy("id").agg(F.min("seq").alias("valid_to_seq"))
+    return base.select(*COLUMNS, F.lit(None).cast("long").alias("valid_from_seq")).join(
+        first, "id", "left").unionByName(opened)
+
+
 def _snapshot(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     root = run_folder(spark, job)
     write_snapshot(df, root)
@@ -84,6 +103,10 @@ def student_merge_changes(spark: SparkSession, folder: str) -> DataFrame:
     return read_current(spark, root)
 
 
+def student_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history(read_table(spark, folder, "students"), read_table(spark, folder, "student_changes"))
+
+
 UPSERT_SQL = """
 WITH u AS (SELECT id, arg_max(struct_pack(name, addr), seq) AS r
            FROM student_changes WHERE op = 'upsert' GROUP BY id)
@@ -102,3 +125,9 @@ WITH l AS (SELECT id, arg_max(struct_pack(op, name, addr), seq) AS r
            FROM student_changes WHERE op IN ('upsert', 'delete') GROUP BY id)
 SELECT id, name, addr FROM students WHERE id NOT IN (SELECT id FROM l)
 UNION ALL SELECT id, r.name, r.addr FROM l WHERE r.op = 'upsert'"""
+
+HISTORY_SQL = """
+WITH c AS (SELECT *, lead(seq) OVER (PARTITION BY id ORDER BY seq) AS next
+           FROM student_changes WHERE op IN ('upsert', 'delete'))
+SELECT id, name, addr, NULL, (SELECT min(seq) FROM c WHERE c.id = s.id) FROM students s
+UNION ALL SELECT id, name, addr, seq, next FROM c WHERE op = 'upsert'"""
