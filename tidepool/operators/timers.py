@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.session import run_folder
 from tidepool.sources.tables import read_table
 
 
@@ -20,13 +21,14 @@ def timer_firings(visits: DataFrame, delay: str = "5 seconds") -> DataFrame:
             .distinct())
 
 
-def passthrough(visits: DataFrame) -> DataFrame:
-    """The main output: every input row, unchanged."""
-    return visits
+def pass_on_with_timers(visits: DataFrame, output: str, delay: str = "5 seconds") -> DataFrame:
+    """Write every visit unchanged to ``output``, a new folder, and return the timers they fire."""
+    visits.write.parquet(output)
+    return timer_firings(visits.sparkSession.read.schema(visits.schema).parquet(output), delay)
 
 
 def processing_time_timers(spark: SparkSession, folder: str) -> DataFrame:
-    return timer_firings(read_table(spark, folder, "visits"))
+    return pass_on_with_timers(read_table(spark, folder, "visits"), run_folder(spark, "visits-passed-on"))
 
 
 TIMERS_SQL = """

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import space_tokens
+from tidepool.plans.snapshot import written_once
 from tidepool.sources.tables import read_table
 
 
@@ -23,8 +24,28 @@ def word_counts(lines: DataFrame, column: str = "value") -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Plain-text files, one row per line in column ``value``."""
-    return spark.read.text(path)
+    """Plain-text files, one row per line in column ``value``; only a line feed ends a line."""
+    return spark.read.option("lineSep", "\n").text(path)
+
+
+def read_named_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines (``value``) of text files kept in folders ``file=<name>``, with the name in column ``file``."""
+    return spark.read.option("lineSep", "\n").schema("value string, file string").text(path)
+
+
+def word_weights(lines: DataFrame) -> DataFrame:
+    """``file, word, count, weight``: how much each word sets its file apart from the others.
+
+    The weight is the word's count in the file, times the logarithm of the number of
+    files over the number of files that hold the word.  ``lines`` has columns ``file``
+    and ``value``.
+    """
+    counts = written_once(lines.select("file", F.explode(space_tokens("value")).alias("word"))
+                          .groupBy("file", "word").agg(F.count(F.lit(1)).alias("count")), "file-words")
+    files = counts.select("file").distinct().count()
+    holders = counts.groupBy("word").agg(F.count(F.lit(1)).alias("holders"))
+    return counts.join(holders, "word").select(
+        "file", "word", "count", (F.col("count") * F.log(F.lit(float(files)) / F.col("holders"))).alias("weight"))
 
 
 def text_word_count(spark: SparkSession, folder: str) -> DataFrame:

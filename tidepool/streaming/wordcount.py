@@ -18,7 +18,10 @@ from tidepool.streaming.engine import MicroBatchJob
 
 def text_folder_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of plain-text files as a stream of lines (column ``value``)."""
-    return spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(path)
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(path)
 
 
 class StreamingWordCount:
