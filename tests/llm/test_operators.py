@@ -235,6 +235,23 @@ def test_tool_calls(spark):
     assert rows[1, "a"].line == '{"arguments":{"n":1},"id":"a","result":"say \\"x\\"","tool":"f"}'
 
 
+def test_tool_calls_with_odd_arguments_and_a_long_chain(spark):
+    schemas = {"f": {"properties": {"n": {"type": ["integer", "null"]}}}, "g": {"additionalProperties": False}}
+    odd = {'{"n": null}': "linked", '{"n": 2.0}': "linked", '{"n": "2"}': "n is not of type integer or null",
+           '{"m": "\\ud800"}': "linked", '{"n": NaN}': "arguments are not JSON", '{"n": 1e999}': "arguments are not JSON",
+           '{"m": {"$result": "\\udfff"}}': "no order"}
+    calls = [(1, i, f"c{i}", "f", text) for i, text in enumerate(odd)] + [(1, 90, "s", "g", '{"\\ud800": 1}')]
+    calls += [(2, i, f"c{i}", "f", json.dumps({"m": {"$result": f"c{i - 1}"}} if i else {})) for i in range(12)]
+    results = [(c[0], c[1], c[2], "done") for c in calls]
+    got = tool_calls.link_tool_calls(
+        spark.createDataFrame(calls, "conv_id long, turn long, call_id string, tool string, arguments string"),
+        spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string"), schemas).collect()
+    rows = {(r.conv_id, r.call_id): r for r in got}
+    assert [rows[1, f"c{i}"].status for i in range(len(odd))] == list(odd.values())
+    assert rows[1, "c3"].line.startswith('{"arguments":{"m":"\\ud800"}') and rows[1, "s"].status == "unexpected \\ud800"
+    assert all((rows[2, f"c{i}"].level, rows[2, f"c{i}"].status) == (i, "linked") for i in range(12))
+
+
 def test_weak_labels_find_held_out_junk(spark, data_root):
     scores = weak_labels.document_scores(spark, f"{data_root}/sf0.01")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")

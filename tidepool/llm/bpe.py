@@ -32,6 +32,8 @@ WORD_START = re.compile(r"(?= [^\s\x1c-\x1f])")
 
 #: Chunks that a task remembers, and the longest that is worth remembering.
 CACHED_CHUNKS, CACHED_CHARS = 200_000, 64
+#: Threads of one task that encode parts of long texts.
+LIBRARY_THREADS = 2
 #: New chunks that are encoded in one run.
 RUN_CHUNKS = 512
 #: Longest unsplit stretch that is encoded in one piece.
@@ -77,7 +79,8 @@ class Codec:
         self.bytes_of = {i: b"".join(value[c] for c in token) if token not in self.added
                          else token.encode() for token, i in self.library.get_vocab().items()}
         self.sizes = np.array([len(self.bytes_of.get(i, b"")) for i in range(max(self.bytes_of) + 1)])
-        self.known: dict[str, tuple[list[int], bytes]] = {}
+        #: Packed token ids of chunks met lately, and the bytes they decode to.
+        self.known: dict[str, tuple[bytes, bytes]] = {}
 
     def chunks(self, text: str) -> list[str]:
         """Parts of a text that no token crosses."""
@@ -143,18 +146,19 @@ class Codec:
         """The token ids of each text, and the text decoded from them."""
         split = [self.chunks(t) for t in texts]
         if len(self.known) > CACHED_CHUNKS:
-            self.known = {}
+            self.known.clear()
         new = [c for c in set(chain.from_iterable(split)) if c not in self.known]
         found = self.encode_chunks([c for c in new if len(c) <= self.leaf_chars])
         found |= {c: self.encode_chunk(c) for c in new if len(c) > self.leaf_chars}
-        found = {c: (ids, b"".join(map(self.bytes_of.__getitem__, ids)))
-                 for c, ids in found.items()}
-        known = self.known | found if len(found) < len(self.known) else found | self.known
+        for c, ids in found.items():
+            self.known[c] = np.array(ids, np.int32).tobytes(), b"".join(map(self.bytes_of.__getitem__, ids))
+        del found
         for parts in split:
-            pairs = [known[c] for c in parts]
-            ids = np.fromiter(chain.from_iterable(p[0] for p in pairs), np.int32)
-            yield ids, b"".join([p[1] for p in pairs]).decode("utf-8", "replace")
-        self.known |= {c: v for c, v in found.items() if len(c) <= CACHED_CHARS}
+            ids, decoded = zip(*map(self.known.__getitem__, parts)) if parts else ((), ())
+            yield np.frombuffer(b"".join(ids), np.int32), b"".join(decoded).decode("utf-8", "replace")
+        for c in new:
+            if len(c) > CACHED_CHARS:
+                del self.known[c]
 
 
 def encode_decode(docs: DataFrame, definition: str, id_col: str = "doc_id",
@@ -165,6 +169,8 @@ def encode_decode(docs: DataFrame, definition: str, id_col: str = "doc_id",
     a text become those tokens, which is the library's default.
     """
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Every thread of the library keeps memory of its own, and Spark runs a task on each core.
+        os.environ.setdefault("RAYON_NUM_THREADS", str(LIBRARY_THREADS))
         codec = Codec(definition)
         for batch in found:
             at = 0

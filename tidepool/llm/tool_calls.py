@@ -9,6 +9,7 @@ the tool's schema, and every linked call becomes one line of canonical JSON.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,7 +27,24 @@ REFERENCE = "$result"
 
 def canonical(value: object) -> str:
     """JSON with sorted keys and no spaces, so that equal values give equal text."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return escaped(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
+
+
+def escaped(text: str) -> str:
+    """The text with halves of surrogate pairs escaped, since no UTF-8 text can hold them."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def not_json(name: str) -> None:
+    """NaN and the infinities are no JSON, though Python reads them."""
+    raise ValueError(f"{name} is not JSON")
+
+
+def is_of_type(value: object, kinds: str | list[str]) -> bool:
+    """Whether a value has one of the JSON Schema types; a number without a fraction is an integer too."""
+    return any(isinstance(value, TYPES[kind]) and not (isinstance(value, bool) and kind in ("integer", "number"))
+               or kind == "integer" and isinstance(value, float) and value.is_integer()
+               for kind in ([kinds] if isinstance(kinds, str) else kinds))
 
 
 def references(value: object) -> Iterator[str]:
@@ -56,9 +74,9 @@ def argument_error(arguments: object, schema: dict | None) -> str | None:
                 return f"unexpected {name}"
         elif isinstance(value, dict) and REFERENCE in value:
             continue
-        elif "type" in rule and (not isinstance(value, TYPES[rule["type"]])
-                                 or isinstance(value, bool) and rule["type"] in ("integer", "number")):
-            return f"{name} is not of type {rule['type']}"
+        elif "type" in rule and not is_of_type(value, rule["type"]):
+            kinds = rule["type"]
+            return f"{name} is not of type {kinds if isinstance(kinds, str) else ' or '.join(kinds)}"
         elif "enum" in rule and value not in rule["enum"]:
             return f"{name} is not an allowed value"
     return None
@@ -71,12 +89,13 @@ def _checked(calls: DataFrame, schemas: dict[str, dict]) -> DataFrame:
             rows = []
             for tool, text in zip(batch["tool"].to_pylist(), batch["arguments"].to_pylist()):
                 try:
-                    value = json.loads(text or "")
+                    value = json.loads(text or "", parse_constant=not_json)
+                    line = canonical(value)
                 except (ValueError, RecursionError):
                     rows.append((None, "arguments are not JSON", []))
                     continue
-                rows.append((canonical(value), argument_error(value, schemas.get(tool)),
-                             sorted(set(references(value)))))
+                error = argument_error(value, schemas.get(tool))
+                rows.append((line, error and escaped(error), sorted(set(map(escaped, references(value))))))
             arguments, errors, uses = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch["conv_id"], batch["call_id"], batch["turn"], batch["tool"],
