@@ -123,3 +123,10 @@ def test_commands_fixture(spark):
     assert [r.value for r in ks.list_elements(live).orderBy("pos").collect()] == ["4", "3", "2"]
     ranks = {r.member: r.rank for r in ks.sorted_sets(live).collect()}
     assert ranks == {"Scala": 0, "Python": 1, "Java": 2}
+
+
+def test_increment_with_a_line_break_is_ignored(spark):
+    # Made-up commands: the second increment is no integer.
+    rows = [(1, "c:1", "incrby", None, "5", None), (2, "c:1", "incrby", None, "5\n", None)]
+    commands = spark.createDataFrame(rows, "seq long, key string, op string, field string, value string, score double")
+    assert [r.value for r in ks.counters(ks.live_commands(commands)).collect()] == [5]

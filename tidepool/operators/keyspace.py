@@ -37,7 +37,7 @@ TYPE_OF_OP = {
     "zadd": "zset",
     "hset": "hash",
 }
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _is_int(c: Column) -> Column:
