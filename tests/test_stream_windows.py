@@ -1,3 +1,5 @@
+import time
+
 from pyspark.sql import functions as F
 
 from compare import assert_same
@@ -54,3 +56,18 @@ def test_late_counts(spark, folder):
 
 def test_registered_jobs(spark, small):
     assert_same(sw.url_views_stream(spark, small), windows.url_views(_on_time(spark, small)).collect())
+
+
+def test_files_out_of_order(spark, odd):
+    path, schema, write = split_by_seq(spark, odd, "visits", 3)
+    for i in (2, 0, 1):
+        write(i)
+        time.sleep(1.1)  # Files are read in the order of their times, which have whole seconds.
+    kept = _on_time(spark, odd)
+    assert_same(sw.url_views_job(spark).run(_stream(spark, path, schema)), windows.url_views(kept).collect())
+    assert_same(sw.top_urls_job(spark).run(_stream(spark, path, schema)), windows.top_urls(kept).collect())
+    assert_same(sw.unique_visitors_job(spark).run(_stream(spark, path, schema)), windows.unique_visitors(kept).collect())
+    counts, late = sw.LateWindowCounts(spark).run(_stream(spark, path, schema))
+    classes = lateness.classify(spark.read.parquet(f"{odd}/visits.parquet"), columns=["user", "url"])
+    assert_same(counts, lateness.counts_with_lateness(classes).collect())
+    assert_same(late, lateness.too_late(classes).collect())

@@ -7,14 +7,20 @@ rows that arrive in the same batch as the row that made them late; instead
 each micro-batch is classified with the chunked prefix maximum used in batch
 (``with_prior_max``) seeded with the greatest event time of earlier batches.
 
-Files may arrive in any order.  The stream drops a row only if its seq was
-delivered before, which Spark keeps in its own state.  State per job: that clock (greatest ts and seq) and the
+The stream drops a row only if its seq was delivered before, which Spark keeps
+in its own state.  State per job: that clock (greatest ts and seq) and the
 partial aggregates of windows still open, one version per batch.
+
+Files may arrive in any order.  A file with smaller seqs than one read before
+changes which rows were late, in windows that have been emitted already.  The
+clock notes that, and at end of input the windows are then counted again from the
+rows of all batches, each judged by its seq.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +32,29 @@ from tidepool.sources.tables import read_table_stream
 from tidepool.streaming.engine import FINAL, MicroBatchJob
 
 WINDOW_MS = 10_000
-CLOCK_SCHEMA = "max_ts bigint, max_seq bigint"
+CLOCK_SCHEMA = "max_ts bigint, max_seq bigint, mixed boolean"
+
+
+class Clock(NamedTuple):
+    """What a job has read: the greatest time and seq, and whether seqs of batches were mixed up."""
+
+    max_ts: int | None = None
+    max_seq: int | None = None
+    mixed: bool = False
 
 
-def _clock(job: MicroBatchJob, batch_id: int) -> tuple[int | None, int | None]:
+def _clock(job: MicroBatchJob, batch_id: int) -> Clock:
     state = job.state("clock", batch_id)
     row = state.first() if state is not None else None
-    return (row.max_ts, row.max_seq) if row else (None, None)
+    return Clock(*row) if row else Clock()
+
+
+def _rows_if_mixed(job: MicroBatchJob, columns: list[str]) -> DataFrame | None:
+    """The rows of all batches if some came after greater seqs; None if all came in order."""
+    if not _clock(job, 2**62).mixed:
+        return None
+    kinds = {"seq": "bigint", "ts_ms": "bigint"}
+    return job.all_state("rows", 2**62, ", ".join(f"{c} {kinds.get(c, 'string')}" for c in columns))
 
 
 def fresh_rows(batch: DataFrame, columns: list[str]) -> DataFrame:
@@ -50,13 +72,13 @@ def classify_batch(rows: DataFrame, prior_ts: int | None, columns: list[str],
             .withColumn("window_start_ms", window_start_ms("ts_ms", size_ms)))
 
 
-def _advance_clock(job: MicroBatchJob, batch_id: int, rows: DataFrame,
-                   prior_ts: int | None, prior_seq: int | None) -> int | None:
-    seen = rows.agg(F.max("ts_ms").alias("t"), F.max("seq").alias("s")).first()
-    max_ts = max([v for v in (prior_ts, seen.t) if v is not None], default=None)
-    max_seq = max([v for v in (prior_seq, seen.s) if v is not None], default=None)
-    job.put_state("clock", batch_id, job.spark.createDataFrame([(max_ts, max_seq)], CLOCK_SCHEMA))
-    return max_ts
+def _advance_clock(job: MicroBatchJob, batch_id: int, rows: DataFrame, prior: Clock) -> int | None:
+    seen = rows.agg(F.max("ts_ms").alias("t"), F.max("seq").alias("s"), F.min("seq").alias("first")).first()
+    greatest = lambda *values: max([v for v in values if v is not None], default=None)
+    mixed = prior.mixed or None not in (prior.max_seq, seen.first) and seen.first < prior.max_seq
+    now = Clock(greatest(prior.max_ts, seen.t), greatest(prior.max_seq, seen.s), mixed)
+    job.put_state("clock", batch_id, job.spark.createDataFrame([now], CLOCK_SCHEMA))
+    return now.max_ts
 
 
 class ClosingWindows:
@@ -76,18 +98,21 @@ class ClosingWindows:
         self.columns, self.size_ms = columns, size_ms
         self.partial, self.merge, self.finish = partial, merge, finish
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        prior_ts, prior_seq = _clock(self.job, batch_id)
-        rows = fresh_rows(batch, ["ts_ms"] + self.columns)
+    def _on_time(self, rows: DataFrame, prior_ts: int | None) -> DataFrame:
         classified = classify_batch(rows, prior_ts, self.columns, self.size_ms)
         end = F.col("window_start_ms") + F.lit(self.size_ms)
-        kept = classified.where(F.col("prior").isNull() | (F.col("prior") < end))
-        parts = self.partial(kept)
+        return classified.where(F.col("prior").isNull() | (F.col("prior") < end))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        prior = _clock(self.job, batch_id)
+        rows = self.job.append_state("rows", batch_id, fresh_rows(batch, ["ts_ms"] + self.columns))
+        end = F.col("window_start_ms") + F.lit(self.size_ms)
+        parts = self.partial(self._on_time(rows, prior.max_ts))
         previous = self.job.state("open", batch_id)
         if previous is not None:
             parts = previous.unionByName(parts)
         merged = self.merge(parts)
-        max_ts = _advance_clock(self.job, batch_id, rows, prior_ts, prior_seq)
+        max_ts = _advance_clock(self.job, batch_id, rows, prior)
         merged = self.job.put_state("open_staged", batch_id, merged)
         closed = F.lit(max_ts is not None) & (end <= F.lit(max_ts if max_ts is not None else 0))
         self.job.emit("windows", batch_id, self.finish(merged.where(closed)))
@@ -96,6 +121,10 @@ class ClosingWindows:
     def run(self, stream: DataFrame, end_of_input: bool = True) -> DataFrame:
         """Process all available input; at end of input every open window closes."""
         self.job.run(stream, self.process)
+        rows = _rows_if_mixed(self.job, ["seq", "ts_ms", *self.columns]) if end_of_input else None
+        if rows is not None:
+            self.job.emit("recounted", FINAL, self.finish(self.merge(self.partial(self._on_time(rows, None)))))
+            return self.job.output("recounted")
         remaining = self.job.latest_state("open")
         if end_of_input and remaining is not None:
             self.job.emit("windows", FINAL, self.finish(remaining))
@@ -175,24 +204,20 @@ class LateWindowCounts:
         self.size_ms, self.delay_ms, self.lateness_ms = size_ms, delay_ms, lateness_ms
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        prior_ts, prior_seq = _clock(self.job, batch_id)
-        rows = fresh_rows(batch, ["ts_ms", "user", "url"])
-        c = classify_batch(rows, prior_ts, ["user", "url"], self.size_ms)
+        prior = _clock(self.job, batch_id)
+        prior_ts = prior.max_ts
+        rows = self.job.append_state("rows", batch_id, fresh_rows(batch, ["ts_ms", "user", "url"]))
         end = F.col("window_start_ms") + F.lit(self.size_ms)
-        wm = F.col("prior") - F.lit(self.delay_ms)
-        too_late = F.col("prior").isNotNull() & (wm >= end + F.lit(self.lateness_ms))
-        c = self.job.put_state("classified", batch_id, c.withColumn("_too_late", too_late))
-        self.job.emit("too_late", batch_id, c.where("_too_late").select(
-            "seq", "user", "url", "ts_ms", "window_start_ms"))
-        fresh = (c.where(~F.col("_too_late") & F.col("user").isNotNull())
-                 .groupBy("window_start_ms", "user").agg(F.count(F.lit(1)).alias("clicks")))
+        c = self.job.put_state("classified", batch_id, self._classified(rows, prior_ts))
+        self.job.emit("too_late", batch_id, c.where("_too_late").select(*self.LATE))
+        fresh = self._clicks(c)
         previous = self.job.state("counts", batch_id)
         merged = fresh.withColumn("_touched", F.lit(True))
         if previous is not None:
             merged = previous.withColumn("_touched", F.lit(False)).unionByName(merged)
         merged = merged.groupBy("window_start_ms", "user").agg(
             F.sum("clicks").cast("bigint").alias("clicks"), F.max("_touched").alias("_touched"))
-        max_ts = _advance_clock(self.job, batch_id, rows, prior_ts, prior_seq)
+        max_ts = _advance_clock(self.job, batch_id, rows, prior)
         merged = self.job.put_state("counts_staged", batch_id, merged)
         wm_now = F.lit((max_ts if max_ts is not None else 0) - self.delay_ms)
         closed = F.lit(max_ts is not None) & (wm_now >= end)
@@ -204,8 +229,26 @@ class LateWindowCounts:
         done = F.lit(max_ts is not None) & (wm_now >= end + F.lit(self.lateness_ms))
         self.job.put_state("counts", batch_id, merged.where(~done).drop("_touched"))
 
+    LATE = ("seq", "user", "url", "ts_ms", "window_start_ms")
+
+    def _classified(self, rows: DataFrame, prior_ts: int | None) -> DataFrame:
+        c = classify_batch(rows, prior_ts, ["user", "url"], self.size_ms)
+        closed = F.col("window_start_ms") + F.lit(self.size_ms + self.lateness_ms)
+        return c.withColumn("_too_late", F.col("prior").isNotNull() & (
+            F.col("prior") - F.lit(self.delay_ms) >= closed))
+
+    def _clicks(self, classified: DataFrame) -> DataFrame:
+        return (classified.where(~F.col("_too_late") & F.col("user").isNotNull())
+                .groupBy("window_start_ms", "user").agg(F.count(F.lit(1)).alias("clicks")))
+
     def run(self, stream: DataFrame, end_of_input: bool = True) -> tuple[DataFrame, DataFrame]:
         self.job.run(stream, self.process)
+        rows = _rows_if_mixed(self.job, ["seq", "ts_ms", "user", "url"]) if end_of_input else None
+        if rows is not None:
+            c = self._classified(rows, None)
+            self.job.emit("recounted", FINAL, self._clicks(c).select(*_bounds(self.size_ms), "user", "clicks"))
+            self.job.emit("recounted_late", FINAL, c.where("_too_late").select(*self.LATE))
+            return self.job.output("recounted"), self.job.output("recounted_late")
         remaining = self.job.latest_state("counts")
         if end_of_input and remaining is not None:
             self.job.emit("counts", FINAL, remaining.select(*_bounds(self.size_ms), "user", "clicks"))
