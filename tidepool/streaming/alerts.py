@@ -28,28 +28,28 @@ from tidepool.sources.tables import read_table_stream
 WAIT_MS = 900_000
 ORDER_STATE = "opened_seq long, created_ms long, closed_seq long, decided boolean"
 FOUND = "order_id string, created_ms long, opened_seq long, closed_seq long, tick_seq long, tick_ms long"
-
-
-def _least(*values) -> int | None:
-    """The least value that is there."""
-    known = [int(v) for v in values if v is not None and not pd.isna(v)]
-    return min(known) if known else None
+FOUND_COLUMNS = [c.split()[0] for c in FOUND.split(", ")]
 
 
 def order_tracker(wait_ms: int):
-    """The function that keeps one order's state: it passes ticks on and reports the order once it is due."""
+    """The function that keeps one order's state: it passes ticks on and reports the order once it is due.
+
+    It runs once for every order in a batch, most with a handful of events, so it
+    works on plain values.
+    """
     def track(key: tuple[Any, ...], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         opened, created, closed, decided = state.get if state.exists else (None, None, None, False)
         rows = []
         if not state.hasTimedOut:
             for events in parts:
-                ticks = events[events["at"].notna()]
-                rows += [(None, None, None, None, int(s), int(t)) for s, t in zip(ticks["seq"], ticks["ts_ms"])]
-                facts = events[events["at"].isna()]
-                creates = facts[facts["event_type"] == "create"].sort_values("seq")
-                if len(creates) and (opened is None or creates["seq"].iloc[0] < opened) and not decided:
-                    opened, created = int(creates["seq"].iloc[0]), int(creates["ts_ms"].iloc[0])
-                closed = _least(closed, facts.loc[facts["event_type"].isin(["pay", "cancel"]), "seq"].min())
+                for seq, kind, ms, fact in zip(events["seq"].tolist(), events["event_type"].tolist(),
+                                               events["ts_ms"].tolist(), events["at"].isna().tolist()):
+                    if not fact:
+                        rows.append((None, None, None, None, seq, ms))
+                    elif kind == "create" and not decided and (opened is None or seq < opened):
+                        opened, created = seq, ms
+                    elif kind in ("pay", "cancel") and (closed is None or seq < closed):
+                        closed = seq
         if opened is not None and not decided:
             if created + wait_ms < state.getCurrentWatermarkMs():
                 decided = True
@@ -58,8 +58,7 @@ def order_tracker(wait_ms: int):
                 state.setTimeoutTimestamp(created + wait_ms)
         state.update((opened, created, closed, decided))
         if rows:
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in FOUND.split(", ")]).astype(
-                {c: "Int64" for c in ("created_ms", "opened_seq", "closed_seq", "tick_seq", "tick_ms")})
+            yield pd.DataFrame(rows, columns=FOUND_COLUMNS, dtype=object)
 
     return track
 
