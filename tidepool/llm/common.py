@@ -65,13 +65,13 @@ def with_found(docs: DataFrame, found: DataFrame, id_col: str, max_rows: int = 1
         docs.join(ids, id_col, "left_anti"), allowMissingColumns=True)
 
 
-def text_groups(texts: Iterable[str]) -> Iterator[list[str]]:
-    """The texts in order, in lists of about CHARS_AT_ONCE characters."""
+def text_groups(texts: Iterable[str], most: int = CHARS_AT_ONCE) -> Iterator[list[str]]:
+    """The texts in order, in lists of about ``most`` characters."""
     group, chars = [], 0
     for text in texts:
         group.append(text)
         chars += len(text)
-        if chars >= CHARS_AT_ONCE:
+        if chars >= most:
             yield group
             group, chars = [], 0
     if group:
