@@ -301,3 +301,26 @@ def test_near_lines_equal_brute_force(spark):
     assert 20 < list(want.values()).count("") < 120
     got = line_dedup.without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
     assert {r.doc_id: r.text for r in got.collect()} == want
+
+
+def test_sketches_never_part_near_lines():
+    rng = random.Random(7)
+    for size in (1, 40, 90, 300, 5000):
+        line = "".join(rng.choices("abcd é𝄞", k=size))
+        other = edited_line(rng, line, line_dedup.allowed_edits(size - line_dedup.allowed_edits(size)))
+        a, b = (line_dedup.sketches([x, "z" * size]) for x in (line, other))
+        assert line_dedup.may_be_near(a, b).all()
+        # One edit turns any single character into another.
+        assert line_dedup.may_be_near(a[:1], b[1:]).all() == (size == 1)
+
+
+def test_keys_shared_within_and_between_packs():
+    keys = np.array([5, 5, 7, 9, 9, 1 << 63 | 5], np.uint64)
+    packs = [line_dedup._packs(keys, np.array(ids), 3) for ids in ([1, 2, 3, 4, 4, 5], [1, 1, 6, 4, 4, 5])]
+    places = {}
+    for batch in packs:
+        for place, *pack in zip(*(c.to_pylist() for c in batch.columns)):
+            places.setdefault(place, []).append(pack)
+    met = {line for place, found in places.items() for batch in line_dedup._met_lines(place, found)
+           for line in batch.column(1).to_pylist()}
+    assert met == {1, 2, 3, 6}
