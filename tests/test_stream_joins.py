@@ -10,42 +10,49 @@ from tidepool.streaming import reconcile as sr
 from tidepool.streaming import wordcount as swc
 
 
-def _payment_streams(spark, folder, parts):
-    a_path, a_schema, a_write = split_by_seq(spark, folder, "app_events", parts)
-    t_path, t_schema, t_write = split_by_seq(spark, folder, "third_party_events", parts)
-    return (a_path, a_schema, a_write), (t_path, t_schema, t_write)
+def _payments(spark, folder, parts, order="seq"):
+    """A function that opens both payment streams, and one that lets part i of both arrive."""
+    ap, asch, aw = split_by_seq(spark, folder, "app_events", parts, order)
+    tp, tsch, tw = split_by_seq(spark, folder, "third_party_events", parts, order)
 
+    def streams():
+        return (read_table_stream(spark, ap, "app_events", 1, asch),
+                read_table_stream(spark, tp, "third_party_events", 1, tsch))
+    return streams, aw, tw
 
-def test_payment_streams(spark, folder):
-    (ap, asch, aw), (tp, tsch, tw) = _payment_streams(spark, folder, 3)
-    for i in range(3):
-        aw(i)
-        tw(i)
-
-    def stream():
-        return sr.tagged_payments(read_table_stream(spark, ap, "app_events", 1, asch),
-                                  read_table_stream(spark, tp, "third_party_events", 1, tsch))
-    assert_same(sr.PaymentStreams(spark, "deadline").run(stream()), duck(folder, reconcile.DEADLINE_SQL))
-    a = spark.read.parquet(f"{folder}/app_events.parquet")
-    t = spark.read.parquet(f"{folder}/third_party_events.parquet")
-    assert_same(sr.PaymentStreams(spark, "one_to_one").run(stream()),
-                reconcile.one_to_one(a, t).collect())
-
-
-def test_payment_stream_restart(spark, folder):
-    (ap, asch, aw), (tp, tsch, tw) = _payment_streams(spark, folder, 2)
-    aw(0)
-    tw(1)
-
-    def stream():
-        return sr.tagged_payments(read_table_stream(spark, ap, "app_events", 1, asch),
-                                  read_table_stream(spark, tp, "third_party_events", 1, tsch))
-    first = sr.PaymentStreams(spark, "deadline")
-    first.run(stream(), end_of_input=False)
-    aw(1)
-    tw(0)
-    got = sr.PaymentStreams(spark, "deadline", root=first.job.root).run(stream())
-    assert_same(got, duck(folder, reconcile.DEADLINE_SQL))
+
+def _one_to_one(spark, folder):
+    return reconcile.one_to_one(spark.read.parquet(f"{folder}/app_events.parquet"),
+                                spark.read.parquet(f"{folder}/third_party_events.parquet")).collect()
+
+
+def test_payment_streams_with_restart(spark, folder):
+    streams, app, third_party = _payments(spark, folder, 2)
+    app(0)
+    third_party(1)
+    jobs = [sr.PaymentStreams(spark, rule) for rule in (sr.every_pair, sr.one_to_one_pairs)]
+    for job in jobs:
+        job.run(*streams(), end_of_input=False)
+    app(1)
+    third_party(0)
+    for job, expected in zip(jobs, (duck(folder, reconcile.DEADLINE_SQL), _one_to_one(spark, folder))):
+        again = sr.PaymentStreams(spark, job.rule, root=job.root)
+        assert_same(again.run(*streams()), expected)
+
+
+def test_payment_streams_report_as_time_passes(spark, folder):
+    # Each side arrives in event-time order, so no row is later than the
+    # watermark and reporting early stays exact.
+    streams, app, third_party = _payments(spark, folder, 4, order="ts_ms")
+    for i in range(4):
+        app(i)
+        third_party(i)
+    for rule, expected in ((sr.every_pair, duck(folder, reconcile.DEADLINE_SQL)),
+                           (sr.one_to_one_pairs, _one_to_one(spark, folder))):
+        job = sr.PaymentStreams(spark, rule, allowed_lateness_ms=0)
+        assert_same(job.run(*streams()), expected)
+        assert job.reported().where("status = 'matched'").count() > 0
+        assert job.reported().where("status <> 'matched'").count() > 0
 
 
 def test_interval_join_stream(spark, folder):
@@ -74,19 +81,3 @@ def test_word_count_stream_from_text_files(spark, folder):
 
 def test_word_count_stream_registered(spark, small):
     assert_same(swc.text_word_count_stream(spark, small), duck(small, wordcount.WORD_COUNT_SQL))
-
-
-def test_payment_stream_reports_missing_as_time_passes(spark, folder):
-    # Each side arrives in event-time order, so no row is later than the
-    # watermark and reporting missing sides early stays exact.
-    ap, asch, aw = split_by_seq(spark, folder, "app_events", 4, order="ts_ms")
-    tp, tsch, tw = split_by_seq(spark, folder, "third_party_events", 4, order="ts_ms")
-    for i in range(4):
-        aw(i)
-        tw(i)
-    stream = sr.tagged_payments(read_table_stream(spark, ap, "app_events", 1, asch),
-                                read_table_stream(spark, tp, "third_party_events", 1, tsch))
-    job = sr.PaymentStreams(spark, "deadline", allowed_lateness_ms=0)
-    assert_same(job.run(stream), duck(folder, reconcile.DEADLINE_SQL))
-    early = job.job.output_with_batch("outcomes").where("status <> 'matched' AND batch <> 'final'")
-    assert early.count() > 0

@@ -1,176 +1,197 @@
 """Payment reconciliation on two streams, equal to the batch answers at end of input.
 
-App events and third-party events are read as two streams and unioned with a
-side tag into one query.  Each micro-batch keeps its new rows (copies of
-earlier rows are dropped by seq) in an append-only state, one folder per
-batch, and emits what is already final:
-
-* deadline reconciliation: every new matched pair, found by joining the new
-  rows of each side with all rows of the other side on (order_id, time
-  bucket), exactly as in batch; a pair is final once both rows exist.
-  Rows that match nothing are reported at end of input, when no later row
-  can still match them, so no row is dropped for lateness;
-* one-to-one reconciliation: the result of a row depends on every later row
-  of its order, so the outcomes are computed at end of input from the kept
-  rows with the batch operator.
+App payments and third-party notices are tagged with their side and meet by order.
+The rows of an order lie in Spark's state store, each marked as settled or not, so
+a micro-batch touches its own orders only.  Two rules settle rows:
+
+* ``every_pair``: all pairs within the wait match, as soon as both rows are there;
+* ``one_to_one_pairs``: a match consumes the waiting row, a repeat replaces it.
+  Each outcome depends on the rows before it in time, so a row is settled once
+  event time has passed it.
+
+Without an allowed lateness no row counts as passed, since an earlier one may still
+come.  What is unsettled at end of input is read from the state store and settled by
+the batch operators, so the answer is exact in any order of arrival.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidepool.operators.reconcile import (WAIT_MS, deadline_outcomes, normalised_app,
-                                          normalised_third_party, one_to_one, pairs_within)
+from tidepool.operators.reconcile import WAIT_MS, one_to_one
+from tidepool.session import run_folder
 from tidepool.sources.tables import read_table_stream
-from tidepool.streaming.engine import FINAL, MicroBatchJob
-
-APP_SCHEMA = "seq bigint, order_id string, event_type string, ts_ms bigint"
-TP_SCHEMA = "seq bigint, order_id string, event_type string, provider string, ts_ms bigint"
-OUT = ["order_id", "app_seq", "third_party_seq", "status"]
 
-
-def tagged_payments(app: DataFrame, third_party: DataFrame) -> DataFrame:
-    """One stream of both sides: ``side`` is 'app' or 'third_party'."""
-    a = app.select("seq", "order_id", "event_type", F.lit(None).cast("string").alias("provider"),
-                   "ts_ms", F.lit("app").alias("side"))
-    t = third_party.select("seq", "order_id", "event_type", "provider", "ts_ms",
-                           F.lit("third_party").alias("side"))
-    return a.unionByName(t)
+APP, THIRD_PARTY = 0, 1
+OUTCOMES = "order_id string, app_seq long, third_party_seq long, status string"
+ORDER_ROWS = "sides array<int>, seqs array<long>, times array<long>, settled array<boolean>"
+NEVER = float("-inf")
+
+#: A row of an order: its side and its seq.
+Row = tuple[int, int]
+#: ``app_seq, third_party_seq, status``.
+Outcome = tuple[int | None, int | None, str]
+#: From an order's times, its settled rows (to be added to), its new rows, the event time passed and the wait.
+Rule = Callable[[dict[Row, int], set[Row], set[Row], float, int], list[Outcome]]
+
+
+def matched(a: Row, b: Row) -> Outcome:
+    app, third_party = sorted((a, b))
+    return app[1], third_party[1], "matched"
+
+
+def missing(row: Row) -> Outcome:
+    """The outcome of a row whose other side did not come."""
+    side, seq = row
+    return (seq, None, "third_party_missing") if side == APP else (None, seq, "app_missing")
+
+
+def every_pair(times: dict[Row, int], settled: set[Row], new: set[Row], passed: float, wait_ms: int) -> list[Outcome]:
+    """All pairs within the wait that a new row is part of, and single rows whose wait has passed."""
+    outcomes = []
+    in_time = [sorted((ts, row) for row, ts in times.items() if row[0] == side) for side in (APP, THIRD_PARTY)]
+    for row in new:
+        others = in_time[1 - row[0]]
+        first = bisect_left(others, times[row] - wait_ms, key=lambda other: other[0])
+        last = bisect_right(others, times[row] + wait_ms, key=lambda other: other[0])
+        for _, other in others[first:last]:
+            # Two new rows find each other; the app's row reports them.
+            if row[0] == APP or other not in new:
+                outcomes.append(matched(row, other))
+            settled.update((row, other))
+    late = [row for row, ts in times.items() if row not in settled and ts + wait_ms < passed]
+    settled.update(late)
+    return outcomes + [missing(row) for row in late]
+
+
+def one_to_one_pairs(times: dict[Row, int], settled: set[Row], new: set[Row], passed: float,
+                     wait_ms: int) -> list[Outcome]:
+    """Outcomes of the rows that event time has passed, taken in the order of time, side and seq."""
+    outcomes, waiting = [], None
+    for ts, row in sorted((ts, row) for row, ts in times.items() if row not in settled and ts < passed):
+        if waiting and times[waiting] + wait_ms < ts:
+            outcomes.append(missing(waiting))
+            settled.add(waiting)
+            waiting = None
+        if waiting:
+            settled.add(waiting)
+            if waiting[0] != row[0]:
+                outcomes.append(matched(waiting, row))
+                settled.add(row)
+                waiting = None
+                continue
+        waiting = row
+    if waiting and times[waiting] + wait_ms < passed:
+        outcomes.append(missing(waiting))
+        settled.add(waiting)
+    return outcomes
+
+
+def order_tracker(rule: Rule, wait_ms: int, timed: bool):
+    """The function that keeps one order's rows and settles them by ``rule``."""
+    def track(key: tuple[Any, ...], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        times, settled, new = {}, set(), set()
+        if state.exists:
+            for side, seq, ts, done in zip(*state.get):
+                times[side, seq] = ts
+                if done:
+                    settled.add((side, seq))
+        if not state.hasTimedOut:
+            for part in parts:
+                for side, seq, ts in zip(part["side"].tolist(), part["seq"].tolist(), part["ts_ms"].tolist()):
+                    if (side, seq) not in times:
+                        times[side, seq] = ts
+                        new.add((side, seq))
+        passed = state.getCurrentWatermarkMs() if timed else NEVER
+        outcomes = rule(times, settled, new, passed, wait_ms)
+        state.update(([side for side, _ in times], [seq for _, seq in times], list(times.values()),
+                      [row in settled for row in times]))
+        still_open = [ts for row, ts in times.items() if row not in settled]
+        if timed and still_open:
+            state.setTimeoutTimestamp(max(int(passed), min(still_open) + wait_ms))
+        if outcomes:
+            yield pd.DataFrame([(key[0], *outcome) for outcome in outcomes],
+                               columns=["order_id", "app_seq", "third_party_seq", "status"], dtype=object)
+
+    return track
 
 
 class PaymentStreams:
-    """Keeps both sides' rows; ``mode`` is 'deadline' or 'one_to_one'.
-
-    ``allowed_lateness_ms`` (deadline mode) reports a missing side as soon as
-    the event time of both streams, less that lateness, has passed the row's
-    time plus the wait; a row arriving later than that lateness could then
-    pair with a row already reported.  Without it, missing sides are
-    reported at end of input, which is exact whatever the arrival order.
+    """Outcomes of payments, written while both streams run.
+
+    With ``allowed_lateness_ms``, outcomes that need the passing of time are
+    reported once the event time of both streams, less that lateness, has passed;
+    a row that comes later still could have changed them.  Without it they are
+    reported at end of input.  Start the job again on the same ``root`` to go on
+    after a stop.  The state keeps every row of every order, since nothing is
+    dropped for lateness.
     """
 
-    def __init__(self, spark: SparkSession, mode: str = "deadline", wait_ms: int = WAIT_MS,
+    def __init__(self, spark: SparkSession, rule: Rule = every_pair, wait_ms: int = WAIT_MS,
                  root: str | None = None, allowed_lateness_ms: int | None = None):
-        self.job = MicroBatchJob(spark, f"payment_{mode}_stream", root)
-        self.mode, self.wait_ms = mode, wait_ms
-        self.lateness = allowed_lateness_ms
-
-    def _clock(self, batch_id: int, new_app: DataFrame, new_tp: DataFrame):
-        """(event time of both streams before this batch, after it)."""
-        prev = self.job.state("clock", batch_id)
-        prev_row = prev.first() if prev is not None else None
-        a = new_app.agg(F.max("ts_ms")).first()[0]
-        t = new_tp.agg(F.max("ts_ms")).first()[0]
-        old_a, old_t = (prev_row.app, prev_row.tp) if prev_row else (None, None)
-        app = max([v for v in (old_a, a) if v is not None], default=None)
-        tp = max([v for v in (old_t, t) if v is not None], default=None)
-        self.job.put_state("clock", batch_id, self.job.spark.createDataFrame(
-            [(app, tp)], "app bigint, tp bigint"))
-        before = min(old_a, old_t) if old_a is not None and old_t is not None else None
-        after = min(app, tp) if app is not None and tp is not None else None
-        return before, after
-
-    def _expired(self, batch_id: int, new_app: DataFrame, new_tp: DataFrame) -> DataFrame | None:
-        """Missing sides whose deadline the event time of both streams has passed."""
-        before, after = self._clock(batch_id, new_app, new_tp)
-        if after is None:
-            return None
-        horizon = after - self.wait_ms - self.lateness      # rows with ts < horizon are due
-        since = None if before is None else before - self.wait_ms - self.lateness
-
-        def due(side: str, schema: str, new: DataFrame) -> DataFrame:
-            kept = self.job.all_state(side, batch_id, schema)
-            window = F.col("ts_ms") < horizon
-            if since is not None:
-                window = window & (F.col("ts_ms") >= since)
-            cands = kept.where(window).unionByName(new.where(F.col("ts_ms") < horizon))
-            done = self.job.all_state(f"reported_{side}", batch_id, "seq bigint")
-            return cands.dropDuplicates(["seq"]).join(done, "seq", "left_anti")
-
-        app_due = self.job.put_state("due_app", batch_id, due("app", APP_SCHEMA, new_app))
-        tp_due = self.job.put_state("due_third_party", batch_id,
-                                    due("third_party", TP_SCHEMA, new_tp))
-        lows = [v for v in (app_due.agg(F.min("ts_ms")).first()[0],
-                            tp_due.agg(F.min("ts_ms")).first()[0]) if v is not None]
-        if not lows:
-            return None
-        low = min(lows) - self.wait_ms
-
-        def around(side: str, schema: str) -> DataFrame:
-            rows = self.job.all_state(side, batch_id + 1, schema)
-            return rows.where(F.col("ts_ms").between(low, horizon + self.wait_ms))
-
-        missing_app = deadline_outcomes(app_due, around("third_party", TP_SCHEMA), self.wait_ms) \
-            .where(F.col("status") == "third_party_missing")
-        missing_tp = deadline_outcomes(around("app", APP_SCHEMA), tp_due, self.wait_ms) \
-            .where(F.col("status") == "app_missing")
-        out = self.job.put_state("expired_staged", batch_id,
-                                 missing_app.unionByName(missing_tp).select(*OUT))
-        self.job.append_state("reported_app", batch_id,
-                              out.where(F.col("app_seq").isNotNull()).select(F.col("app_seq").alias("seq")))
-        self.job.append_state("reported_third_party", batch_id,
-                              out.where(F.col("third_party_seq").isNotNull())
-                              .select(F.col("third_party_seq").alias("seq")))
-        return out
-
-    def _new(self, batch: DataFrame, side: str, schema: str, batch_id: int,
-             lo: int, hi: int) -> tuple[DataFrame, DataFrame]:
-        """(kept rows near this batch in event time, this batch's new rows).
-
-        Only kept rows within ``wait`` of the batch's event times can pair
-        with its rows, and a copy has its original's time, so the kept rows
-        are read through a time filter that reaches the Parquet scan.
-        """
-        cols = [c.split()[0] for c in schema.split(", ")]
-        rows = batch.where(F.col("side") == side).select(*cols).dropDuplicates(["seq"])
-        near = self.job.all_state(side, batch_id, schema).where(
-            F.col("ts_ms").between(lo - self.wait_ms, hi + self.wait_ms))
-        fresh = rows.join(near.select("seq"), "seq", "left_anti")
-        return near, self.job.append_state(side, batch_id, fresh)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        lo, hi = batch.agg(F.min("ts_ms"), F.max("ts_ms")).first()
-        if lo is None:
-            return
-        seen_app, new_app = self._new(batch, "app", APP_SCHEMA, batch_id, lo, hi)
-        seen_tp, new_tp = self._new(batch, "third_party", TP_SCHEMA, batch_id, lo, hi)
-        if self.mode != "deadline":
-            return
-        a_old, a_new = normalised_app(seen_app), normalised_app(new_app)
-        t_old, t_new = normalised_third_party(seen_tp), normalised_third_party(new_tp)
-        fresh = (pairs_within(a_new, t_old.unionByName(t_new), self.wait_ms)
-                 .unionByName(pairs_within(a_old, t_new, self.wait_ms))).select(*OUT)
-        if self.lateness is not None:
-            expired = self._expired(batch_id, new_app, new_tp)
-            if expired is not None:
-                fresh = fresh.unionByName(expired)
-        self.job.emit("outcomes", batch_id, fresh)
-
-    def run(self, stream: DataFrame, end_of_input: bool = True) -> DataFrame:
-        self.job.run(stream, self.process)
-        if end_of_input:
-            app = self.job.all_state("app", 2**62, APP_SCHEMA)
-            tp = self.job.all_state("third_party", 2**62, TP_SCHEMA)
-            if self.mode == "deadline":
-                final = deadline_outcomes(app, tp, self.wait_ms).where(F.col("status") != "matched")
-                for side, col in (("app", "app_seq"), ("third_party", "third_party_seq")):
-                    done = self.job.all_state(f"reported_{side}", 2**62, "seq bigint")
-                    final = final.join(done.select(F.col("seq").alias(col)), col, "left_anti")
-            else:
-                final = one_to_one(app, tp, self.wait_ms)
-            self.job.emit("outcomes", FINAL, final.select(*OUT))
-        return self.job.output(
-            "outcomes", "order_id string, app_seq bigint, third_party_seq bigint, status string")
-
-
-def _payments(spark: SparkSession, folder: str) -> DataFrame:
-    return tagged_payments(read_table_stream(spark, folder, "app_events"),
-                           read_table_stream(spark, folder, "third_party_events"))
+        self.spark, self.rule, self.wait_ms = spark, rule, wait_ms
+        self.root = root or run_folder(spark, "payment-outcomes")
+        self.lateness_ms = allowed_lateness_ms
+
+    def _side(self, events: DataFrame, side: int) -> DataFrame:
+        rows = events.where("order_id is not null").select("order_id", F.lit(side).alias("side"), "seq", "ts_ms")
+        if self.lateness_ms is None:
+            return rows
+        # A copy of each row moves the clock and ends there; the row itself has
+        # no event time, since Spark would drop it if it were late.
+        at = F.explode(F.array(F.lit(None).cast("timestamp"), F.timestamp_millis("ts_ms"))).alias("at")
+        return rows.select("*", at).withWatermark("at", f"{self.lateness_ms} milliseconds").where("at is null")
+
+    def run(self, app_events: DataFrame, third_party_events: DataFrame, end_of_input: bool = True) -> DataFrame:
+        """Read all rows there are; returns all outcomes so far, at ``end_of_input`` with those still open."""
+        timed = self.lateness_ms is not None
+        pays = app_events.where(F.col("event_type") == "pay")
+        outcomes = self._side(pays, APP).unionByName(self._side(third_party_events, THIRD_PARTY)).groupBy(
+            "order_id").applyInPandasWithState(
+                order_tracker(self.rule, self.wait_ms, timed), OUTCOMES, ORDER_ROWS, "append",
+                GroupStateTimeout.EventTimeTimeout if timed else GroupStateTimeout.NoTimeout)
+        (outcomes.writeStream.format("parquet").option("path", f"{self.root}/outcomes")
+         .option("checkpointLocation", f"{self.root}/checkpoint").trigger(availableNow=True).start()
+         .awaitTermination())
+        return self.reported().unionByName(self._open_at_end()) if end_of_input else self.reported()
+
+    def reported(self) -> DataFrame:
+        """The outcomes that were reported while the streams ran."""
+        return self.spark.read.schema(OUTCOMES).parquet(f"{self.root}/outcomes")
+
+    def unsettled(self) -> DataFrame:
+        """``order_id, side, seq, ts_ms`` of the rows without an outcome, from the state store."""
+        kept = self.spark.read.format("statestore").load(f"{self.root}/checkpoint").select(
+            "key.order_id", "value.groupState.*")
+        return kept.select("order_id", F.inline(F.arrays_zip("sides", "seqs", "times", "settled"))).where(
+            "not settled").select("order_id", F.col("sides").alias("side"), F.col("seqs").alias("seq"),
+                                  F.col("times").alias("ts_ms"))
+
+    def _open_at_end(self) -> DataFrame:
+        rows = self.unsettled()
+        if self.rule is one_to_one_pairs:
+            rows = rows.withColumns({"event_type": F.lit("pay"), "provider": F.lit(None).cast("string")})
+            return one_to_one(rows.where(F.col("side") == APP), rows.where(F.col("side") == THIRD_PARTY), self.wait_ms)
+        of_app = F.col("side") == APP
+        return rows.select("order_id", F.when(of_app, F.col("seq")).alias("app_seq"),
+                           F.when(~of_app, F.col("seq")).alias("third_party_seq"),
+                           F.when(of_app, "third_party_missing").otherwise("app_missing").alias("status"))
 
 
 def payment_reconcile_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return PaymentStreams(spark, "deadline").run(_payments(spark, folder))
+    """Every matching pair of payments and every missing side, from both streams."""
+    return PaymentStreams(spark).run(read_table_stream(spark, folder, "app_events"),
+                                     read_table_stream(spark, folder, "third_party_events"))
 
 
 def payment_one_to_one_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return PaymentStreams(spark, "one_to_one").run(_payments(spark, folder))
+    """Payments matched one to one, from both streams."""
+    return PaymentStreams(spark, one_to_one_pairs).run(read_table_stream(spark, folder, "app_events"),
+                                                       read_table_stream(spark, folder, "third_party_events"))
