@@ -229,6 +229,12 @@ def sets(live: DataFrame) -> DataFrame:
 
 # ---- sorted sets and hashes -------------------------------------------------------
 
+def latest_scores(live: DataFrame) -> DataFrame:
+    """``key, member, score``: every member of the sorted sets with its latest score."""
+    valid = live.where((F.col("type") == "zset") & _valid_score())
+    return valid.groupBy("key", F.col("field").alias("member")).agg(F.max_by("score", "seq").alias("score"))
+
+
 def sorted_sets(live: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Latest score per member with ranks in both directions.
 
@@ -237,10 +243,7 @@ def sorted_sets(live: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -
     large sorted set is ranked by many tasks, with the counts of lower
     ranges carried in.
     """
-    z = live.where((F.col("type") == "zset") & _valid_score())
-    latest = z.groupBy("key", F.col("field").alias("member")).agg(
-        F.max_by("score", "seq").alias("score"))
-    scan = ChunkedScan(latest, ["key"], ["score", "member"], rows_per_chunk, unique=["member"])
+    scan = ChunkedScan(latest_scores(live), ["key"], ["score", "member"], rows_per_chunk, unique=["member"])
     rows = scan.rows.withColumn("_r", F.row_number().over(scan.ordered()))
     everything = Window.partitionBy("key").rowsBetween(Window.unboundedPreceding,
                                                        Window.unboundedFollowing)
@@ -281,7 +284,7 @@ def set_members(live: DataFrame) -> DataFrame:
 
 
 def score_range_counts(live: DataFrame, lo: float = 80.0, hi: float = 90.0) -> DataFrame:
-    return sorted_sets(live).groupBy("key").agg(
+    return latest_scores(live).groupBy("key").agg(
         F.count_if(F.col("score").between(lo, hi)).alias("in_range"))
 
 
@@ -303,7 +306,7 @@ def keyspace(live: DataFrame) -> DataFrame:
                            F.size("items").cast("bigint").alias("size")),
         sets(live).select("key", F.lit("set").alias("type"),
                           F.size("items").cast("bigint").alias("size")),
-        sorted_sets(live).groupBy("key").agg(F.count(F.lit(1)).alias("size"))
+        latest_scores(live).groupBy("key").agg(F.count(F.lit(1)).alias("size"))
         .select("key", F.lit("zset").alias("type"), "size"),
         hashes(live).groupBy("key").agg(F.count(F.lit(1)).alias("size"))
         .select("key", F.lit("hash").alias("type"), "size"),

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.wordcount import word_counts
+from tidepool.session import run_folder
 from tidepool.sources.tables import read_table_stream
-from tidepool.streaming.engine import MicroBatchJob
+from tidepool.streaming.stateful import overwrite_batch
 
 
 def text_folder_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -25,18 +26,21 @@ def text_folder_stream(spark: SparkSession, path: str, max_files_per_trigger: in
 
 
 class StreamingWordCount:
+    """Current counts of all words; start it again on the same ``root`` to go on after a stop."""
+
     def __init__(self, spark: SparkSession, root: str | None = None):
-        self.job = MicroBatchJob(spark, "text_word_count_stream", root)
+        self.spark = spark
+        self.root = root or run_folder(spark, "streaming-word-count")
 
     def run(self, lines: DataFrame) -> DataFrame:
-        counts = word_counts(lines.select("value"))
-        query = (counts.writeStream.outputMode("update")
-                 .option("checkpointLocation", self.job.checkpoint)
-                 .foreachBatch(lambda df, batch_id: self.job.emit("counts", batch_id, df))
+        """Count all lines there are; returns the counts of all runs so far."""
+        query = (word_counts(lines.select("value")).writeStream.outputMode("update")
+                 .option("checkpointLocation", f"{self.root}/checkpoint")
+                 .foreachBatch(lambda found, batch: overwrite_batch(found, f"{self.root}/counts", batch))
                  .trigger(availableNow=True).start())
         query.awaitTermination()
-        return (self.job.output_with_batch("counts").groupBy("word")
-                .agg(F.max_by("count", "batch").alias("count")))
+        changes = self.spark.read.schema("word string, count long, batch long").parquet(f"{self.root}/counts")
+        return changes.groupBy("word").agg(F.max_by("count", "batch").alias("count"))
 
 
 def text_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
