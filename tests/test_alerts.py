@@ -7,7 +7,9 @@ from streams import split_by_seq
 
 from tidepool.session import run_folder
 from tidepool.sources.tables import read_table_stream
+from tidepool.streaming import alerts
 from tidepool.streaming.alerts import ALERTS_SQL, UnpaidOrderAlerts, unpaid_order_alerts_stream
+from tidepool.streaming.groups import hash_group
 
 
 def test_alerts_of_all_events(spark, folder):
@@ -27,3 +29,8 @@ def test_alerts_appear_early_and_survive_restarts(spark, odd):
     assert 0 < seen[0] < seen[1] < seen[2]
     assert_same(UnpaidOrderAlerts(spark, root=root).alerts(), duck(odd, ALERTS_SQL))
     assert len(os.listdir(f"{root}/alerts")) >= 6
+
+
+def test_orders_that_share_a_state_entry(spark, odd, monkeypatch):
+    monkeypatch.setattr(alerts, "hash_group", lambda key: hash_group(key, 2))
+    assert_same(unpaid_order_alerts_stream(spark, odd), duck(odd, ALERTS_SQL))

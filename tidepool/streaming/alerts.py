@@ -1,8 +1,9 @@
 """Alerts on orders that stay unpaid, raised while the order stream runs.
 
-What is known of each order lives in Spark's own state store, and an event-time
-timeout wakes an order when the stream's clock has passed its deadline.  The
-clock is the greatest event time so far, whatever the order.
+What is known of each order lives in Spark's own state store, where a group holds
+the orders with one remainder of their hash, and an event-time timeout wakes a group
+when the stream's clock has passed its first deadline.  The clock is the greatest
+event time so far, whatever the order.
 
 Every event enters the stateful step twice.  As a *fact* it carries no event
 time, since Spark would drop late events, and a late payment still counts.  As a
@@ -24,39 +25,50 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tidepool.plans.prefix import ChunkedScan
 from tidepool.session import run_folder
 from tidepool.sources.tables import read_table_stream
+from tidepool.streaming.groups import hash_group
 
 WAIT_MS = 900_000
-ORDER_STATE = "opened_seq long, created_ms long, closed_seq long, decided boolean"
+ORDER_STATE = ("order_ids array<string>, opened_seqs array<long>, created_ms array<long>, closed_seqs array<long>, "
+               "decided array<boolean>")
 FOUND = "order_id string, created_ms long, opened_seq long, closed_seq long, tick_seq long, tick_ms long"
 FOUND_COLUMNS = [c.split()[0] for c in FOUND.split(", ")]
 
 
 def order_tracker(wait_ms: int):
-    """The function that keeps one order's state: it passes ticks on and reports the order once it is due.
+    """The function that keeps a group of orders: it passes ticks on and reports the orders that are due.
 
-    It runs once for every order in a batch, most with a handful of events, so it
-    works on plain values.
+    Each call costs far more than a row does, so it serves many orders, and it works
+    on plain values.
     """
-    def track(key: tuple[Any, ...], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        opened, created, closed, decided = state.get if state.exists else (None, None, None, False)
+    def track(_: tuple[Any, ...], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        orders = {order: known for order, *known in zip(*state.get)} if state.exists else {}
         rows = []
         if not state.hasTimedOut:
             for events in parts:
-                for seq, kind, ms, fact in zip(events["seq"].tolist(), events["event_type"].tolist(),
-                                               events["ts_ms"].tolist(), events["at"].isna().tolist()):
+                values = (events[c].tolist() for c in ("order_id", "seq", "event_type", "ts_ms"))
+                for order, seq, kind, ms, fact in zip(*values, events["at"].isna().tolist()):
                     if not fact:
                         rows.append((None, None, None, None, seq, ms))
-                    elif kind == "create" and not decided and (opened is None or seq < opened):
-                        opened, created = seq, ms
+                        continue
+                    known = orders.setdefault(order, [None, None, None, False])
+                    opened, _, closed, decided = known
+                    if kind == "create" and not decided and (opened is None or seq < opened):
+                        known[:2] = seq, ms
                     elif kind in ("pay", "cancel") and (closed is None or seq < closed):
-                        closed = seq
-        if opened is not None and not decided:
-            if created + wait_ms < state.getCurrentWatermarkMs():
-                decided = True
-                rows.append((key[0], created, opened, closed, None, None))
+                        known[2] = seq
+        clock, deadlines = state.getCurrentWatermarkMs(), []
+        for order, known in orders.items():
+            opened, created, closed, decided = known
+            if opened is None or decided:
+                continue
+            if created + wait_ms < clock:
+                known[3] = True
+                rows.append((order, created, opened, closed, None, None))
             else:
-                state.setTimeoutTimestamp(created + wait_ms)
-        state.update((opened, created, closed, decided))
+                deadlines.append(created + wait_ms)
+        if deadlines:
+            state.setTimeoutTimestamp(min(deadlines))
+        state.update((list(orders), *map(list, zip(*orders.values()))) if orders else ([],) * 5)
         if rows:
             yield pd.DataFrame(rows, columns=FOUND_COLUMNS, dtype=object)
 
@@ -113,9 +125,9 @@ class UnpaidOrderAlerts:
     def run(self, events: DataFrame) -> DataFrame:
         """Read all events there are, in ``seq`` order by micro-batch; returns all alerts so far."""
         time = F.timestamp_millis("ts_ms")
-        both = events.select("order_id", "seq", "event_type", "ts_ms",
+        both = events.select(hash_group("order_id"), "order_id", "seq", "event_type", "ts_ms",
                              F.explode(F.array(F.lit(None).cast("timestamp"), time)).alias("at"))
-        found = both.withWatermark("at", "0 seconds").groupBy("order_id").applyInPandasWithState(
+        found = both.withWatermark("at", "0 seconds").groupBy("key_group").applyInPandasWithState(
             order_tracker(self.wait_ms), FOUND, ORDER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
         query = (found.writeStream.foreachBatch(self._write).option("checkpointLocation", f"{self.root}/checkpoint")
                  .trigger(availableNow=True).start())
