@@ -37,6 +37,17 @@ def test_large_baskets_are_cut(spark, odd):
     assert_same(baskets.frequent_pairs(read_table(spark, odd, "order_detail"), block=3), duck(odd, baskets.TOGETHER_SQL))
 
 
+def test_pairs_of_the_largest_basket_are_not_listed(spark, monkeypatch):
+    # Made-up orders: one holds 40 products, of which two others hold two each.
+    rows = [("big", f"p{i}") for i in range(40)] + [("x", "p1"), ("x", "p2"), ("y", "p3"), ("y", "p4")] + [
+        (f"single-{i}", f"p{i}") for i in range(40)]
+    listed, real = [], baskets.pairs_by_basket
+    monkeypatch.setattr(baskets, "pairs_by_basket", lambda *a: listed.append(real(*a)) or listed[-1])
+    got = baskets.frequent_pairs(spark.createDataFrame(rows, "order_id string, sku_name string"))
+    assert sorted(r[:5] for r in got.collect()) == [("p1", "p2", 2, 3, 3), ("p3", "p4", 2, 3, 3)]
+    assert listed[0].count() == 2
+
+
 def test_order_timeline(spark, folder):
     assert_same(orders.order_timeline(spark, folder), duck(folder, orders.TIMELINE_SQL))
 

@@ -12,32 +12,55 @@ from tidepool.sources.tables import read_table
 BLOCK = 512
 
 
+def pairs_by_basket(kept: DataFrame, block: int = BLOCK) -> DataFrame:
+    """``product_a, product_b`` once for every basket (``order_id, product``) that holds both.
+
+    The products of a large basket are dealt to blocks, and every two blocks meet
+    under a key of their own, so its pairs are counted by many tasks.
+    """
+    blocks = kept.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    items = kept.join(blocks, "order_id").withColumn("own", F.pmod(F.xxhash64("product"), "blocks")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "order_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "product")
+    key = ["order_id", "low", "high"]
+    return items.withColumnRenamed("product", "product_a").join(
+        items.select(*key, F.col("own").alias("own_b"), F.col("product").alias("product_b")), key).filter(
+        (F.col("product_a") < F.col("product_b")) & (F.least("own", "own_b") == F.col("low"))
+        & (F.greatest("own", "own_b") == F.col("high"))).select("product_a", "product_b")
+
+
 def frequent_pairs(lines: DataFrame, min_orders: int = 2, block: int = BLOCK) -> DataFrame:
     """Pairs of products found together in at least ``min_orders`` orders, with their lift.
 
     A product in fewer orders cannot be part of such a pair and is dropped first.
-    The products of a large basket are dealt to blocks, and every two blocks meet
-    under a key of their own, so its pairs are counted by many tasks.
+    The ``min_orders - 1`` largest baskets alone cannot make a pair frequent, so their
+    own pairs, whose number grows with the square of their size, are never listed:
+    each product knows which of them hold it, and pairs found elsewhere add those that
+    hold both.
     """
     baskets = written_once(lines.filter("sku_name is not null").select("order_id", F.col("sku_name").alias("sku"))
                            .distinct(), "baskets")
     n = baskets.select("order_id").distinct().count()
-    common = baskets.groupBy("sku").agg(F.count(F.lit(1)).alias("orders")).filter(F.col("orders") >= min_orders)
-    kept = baskets.join(common.select("sku"), "sku", "left_semi")
-    blocks = kept.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
-    items = kept.join(blocks, "order_id").withColumn("own", F.pmod(F.xxhash64("sku"), "blocks")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "order_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "sku")
-    key = ["order_id", "low", "high"]
-    met = items.join(items.select(*key, F.col("own").alias("own_b"), F.col("sku").alias("sku_b")), key).filter(
-        (F.col("sku") < F.col("sku_b")) & (F.least("own", "own_b") == F.col("low"))
-        & (F.greatest("own", "own_b") == F.col("high")))
-    pairs = met.groupBy(F.col("sku").alias("sku_a"), "sku_b").agg(F.count(F.lit(1)).alias("orders")).filter(
-        F.col("orders") >= min_orders)
-    single = lambda side: common.select(F.col("sku").alias(f"sku_{side}"), F.col("orders").alias(f"orders_{side}"))
-    return pairs.join(single("a"), "sku_a").join(single("b"), "sku_b").select(
-        "sku_a", "sku_b", "orders", "orders_a", "orders_b",
-        (F.col("orders") * F.lit(float(n)) / (F.col("orders_a") * F.col("orders_b"))).alias("lift"))
+    sizes = baskets.filter("order_id is not null").groupBy("order_id").count()
+    largest = [r.order_id for r in sizes.orderBy(F.desc("count"), "order_id").limit(min_orders - 1).collect()]
+    of_largest = F.col("order_id").isin(largest)
+    # Numbers stand for the names until the pairs are counted.
+    common = baskets.groupBy("sku").agg(
+        F.count(F.lit(1)).alias("orders"), F.collect_set(F.when(of_largest, F.col("order_id"))).alias("largest"))
+    common = written_once(common.filter(F.col("orders") >= min_orders).withColumn(
+        "product", F.monotonically_increasing_id()), "common-products")
+    kept = baskets.filter(~of_largest).join(common.select("sku", "product"), "sku").select("order_id", "product")
+    pairs = pairs_by_basket(kept, block).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("elsewhere"))
+    single = lambda side: common.select(
+        F.col("product").alias(f"product_{side}"), F.struct("sku", "orders").alias(side),
+        F.col("largest").alias(f"largest_{side}"))
+    found = pairs.join(single("a"), "product_a").join(single("b"), "product_b").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
+        (F.col("elsewhere") + F.size(F.array_intersect("largest_a", "largest_b"))).alias("orders"))
+    return found.filter(F.col("orders") >= min_orders).select(
+        F.col("a.sku").alias("sku_a"), F.col("b.sku").alias("sku_b"), "orders", F.col("a.orders").alias("orders_a"),
+        F.col("b.orders").alias("orders_b"),
+        (F.col("orders") * F.lit(float(n)) / (F.col("a.orders") * F.col("b.orders"))).alias("lift"))
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
