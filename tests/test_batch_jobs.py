@@ -49,6 +49,12 @@ def test_partition_index_is_physical(spark, folder):
     assert parts[0] <= {True} and parts[1] <= {False}
 
 
+def test_only_wanted_columns_travel_to_the_partitions(spark, odd):
+    df = routing.partition_by_user(spark.read.parquet(f"{odd}/visits.parquet"), columns=("seq",))
+    assert df.columns == ["seq"] and df.rdd.getNumPartitions() == 2
+    assert_same(routing.with_partition_index(df), duck(odd, routing.USER_PARTITION_SQL))
+
+
 def test_tokens_edge_cases(spark):
     lines = spark.createDataFrame([(" a  b ",), ("",), ("   ",), (None,), ("x\ty",)], "value string")
     got = sorted((r.word, r["count"]) for r in wordcount.word_counts(lines).collect())

@@ -47,11 +47,14 @@ def write_routes(routed: DataFrame, path: str) -> tuple[str, str]:
     return f"{path}/route=main", f"{path}/route=side"
 
 
-def partition_by_user(visits: DataFrame, name: str = HOT_USER) -> DataFrame:
-    """Two output partitions: visits of ``name`` in 0, all others in 1."""
-    rows = one_per_key(visits, "seq", ["user"])
+def partition_by_user(visits: DataFrame, name: str = HOT_USER, columns: tuple[str, ...] = ("seq", "user")) -> DataFrame:
+    """Two output partitions: visits of ``name`` in 0, all others in 1.
+
+    Nearly all rows go to one task, so only ``columns`` and the target travel.
+    """
     target = F.when(F.col("user").eqNullSafe(F.lit(name)), 0).otherwise(1)
-    return rows.repartitionById(2, target)
+    rows = one_per_key(visits, "seq", ["user"]).select(*columns, target.alias("_target"))
+    return rows.repartitionById(2, "_target").select(*columns)
 
 
 def with_partition_index(df: DataFrame) -> DataFrame:
@@ -96,7 +99,7 @@ def split_side_output(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def custom_user_partitioning(spark: SparkSession, folder: str) -> DataFrame:
-    return with_partition_index(partition_by_user(read_table(spark, folder, "visits")))
+    return with_partition_index(partition_by_user(read_table(spark, folder, "visits"), columns=("seq",)))
 
 
 def union_click_feeds(spark: SparkSession, folder: str) -> DataFrame:
