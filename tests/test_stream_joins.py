@@ -8,6 +8,7 @@ from tidepool.sources.tables import read_table_stream
 from tidepool.streaming import joins as sj
 from tidepool.streaming import reconcile as sr
 from tidepool.streaming import wordcount as swc
+from tidepool.streaming.groups import hash_group
 
 
 def _payments(spark, folder, parts, order="seq"):
@@ -55,6 +56,11 @@ def test_payment_streams_report_as_time_passes(spark, folder):
         assert job.reported().where("status <> 'matched'").count() > 0
 
 
+def test_payment_orders_that_share_a_state_entry(spark, odd, monkeypatch):
+    monkeypatch.setattr(sr, "hash_group", lambda key: hash_group(key, 2))
+    assert_same(sr.payment_reconcile_stream(spark, odd), duck(odd, reconcile.DEADLINE_SQL))
+
+
 def test_interval_join_stream(spark, folder):
     o_path, o_schema, ow = split_by_seq(spark, folder, "order_info", 2, order="ts_ms")
     d_path, d_schema, dw = split_by_seq(spark, folder, "order_detail", 2, order="ts_ms")

@@ -1,8 +1,9 @@
 """Payment reconciliation on two streams, equal to the batch answers at end of input.
 
 App payments and third-party notices are tagged with their side and meet by order.
-The rows of an order lie in Spark's state store, each marked as settled or not, so
-a micro-batch touches its own orders only.  Two rules settle rows:
+The rows of an order lie in Spark's state store, each marked as settled or not.  An
+entry there holds the orders with one remainder of their hash, so a micro-batch
+touches its own orders and the few that share their entries.  Two rules settle rows:
 
 * ``every_pair``: all pairs within the wait match, as soon as both rows are there;
 * ``one_to_one_pairs``: a match consumes the waiting row, a repeat replaces it.
@@ -17,6 +18,7 @@ the batch operators, so the answer is exact in any order of arrival.
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -28,10 +30,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tidepool.operators.reconcile import WAIT_MS, one_to_one
 from tidepool.session import run_folder
 from tidepool.sources.tables import read_table_stream
+from tidepool.streaming.groups import hash_group
 
 APP, THIRD_PARTY = 0, 1
 OUTCOMES = "order_id string, app_seq long, third_party_seq long, status string"
-ORDER_ROWS = "sides array<int>, seqs array<long>, times array<long>, settled array<boolean>"
+ORDER_ROWS = "order_ids array<string>, sides array<int>, seqs array<long>, times array<long>, settled array<boolean>"
 NEVER = float("-inf")
 
 #: A row of an order: its side and its seq.
@@ -95,30 +98,38 @@ def one_to_one_pairs(times: dict[Row, int], settled: set[Row], new: set[Row], pa
 
 
 def order_tracker(rule: Rule, wait_ms: int, timed: bool):
-    """The function that keeps one order's rows and settles them by ``rule``."""
-    def track(key: tuple[Any, ...], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        times, settled, new = {}, set(), set()
+    """The function that keeps the rows of a group of orders and settles them order by order, by ``rule``.
+
+    Each call costs far more than a row does, so it serves many orders.
+    """
+    def track(_: tuple[Any, ...], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # The times, the settled rows and the new rows of every order.
+        orders = defaultdict(lambda: ({}, set(), set()))
         if state.exists:
-            for side, seq, ts, done in zip(*state.get):
+            for order, side, seq, ts, done in zip(*state.get):
+                times, settled, _ = orders[order]
                 times[side, seq] = ts
                 if done:
                     settled.add((side, seq))
         if not state.hasTimedOut:
             for part in parts:
-                for side, seq, ts in zip(part["side"].tolist(), part["seq"].tolist(), part["ts_ms"].tolist()):
+                for order, side, seq, ts in zip(*(part[c].tolist() for c in ("order_id", "side", "seq", "ts_ms"))):
+                    times, _, new = orders[order]
                     if (side, seq) not in times:
                         times[side, seq] = ts
                         new.add((side, seq))
         passed = state.getCurrentWatermarkMs() if timed else NEVER
-        outcomes = rule(times, settled, new, passed, wait_ms)
-        state.update(([side for side, _ in times], [seq for _, seq in times], list(times.values()),
-                      [row in settled for row in times]))
-        still_open = [ts for row, ts in times.items() if row not in settled]
+        outcomes, kept, still_open = [], [], []
+        for order, (times, settled, new) in orders.items():
+            if new or timed and len(settled) < len(times):
+                outcomes += [(order, *outcome) for outcome in rule(times, settled, new, passed, wait_ms)]
+            kept += [(order, *row, ts, row in settled) for row, ts in times.items()]
+            still_open += [ts for row, ts in times.items() if row not in settled]
+        state.update(tuple(map(list, zip(*kept))))
         if timed and still_open:
             state.setTimeoutTimestamp(max(int(passed), min(still_open) + wait_ms))
         if outcomes:
-            yield pd.DataFrame([(key[0], *outcome) for outcome in outcomes],
-                               columns=["order_id", "app_seq", "third_party_seq", "status"], dtype=object)
+            yield pd.DataFrame(outcomes, columns=["order_id", "app_seq", "third_party_seq", "status"], dtype=object)
 
     return track
 
@@ -141,7 +152,7 @@ class PaymentStreams:
         self.lateness_ms = allowed_lateness_ms
 
     def _side(self, events: DataFrame, side: int) -> DataFrame:
-        rows = events.where("order_id is not null").select("order_id", F.lit(side).alias("side"), "seq", "ts_ms")
+        rows = events.where("order_id is not null").select(hash_group("order_id"), "order_id", F.lit(side).alias("side"), "seq", "ts_ms")
         if self.lateness_ms is None:
             return rows
         # A copy of each row moves the clock and ends there; the row itself has
@@ -154,7 +165,7 @@ class PaymentStreams:
         timed = self.lateness_ms is not None
         pays = app_events.where(F.col("event_type") == "pay")
         outcomes = self._side(pays, APP).unionByName(self._side(third_party_events, THIRD_PARTY)).groupBy(
-            "order_id").applyInPandasWithState(
+            "key_group").applyInPandasWithState(
                 order_tracker(self.rule, self.wait_ms, timed), OUTCOMES, ORDER_ROWS, "append",
                 GroupStateTimeout.EventTimeTimeout if timed else GroupStateTimeout.NoTimeout)
         (outcomes.writeStream.format("parquet").option("path", f"{self.root}/outcomes")
@@ -168,10 +179,9 @@ class PaymentStreams:
 
     def unsettled(self) -> DataFrame:
         """``order_id, side, seq, ts_ms`` of the rows without an outcome, from the state store."""
-        kept = self.spark.read.format("statestore").load(f"{self.root}/checkpoint").select(
-            "key.order_id", "value.groupState.*")
-        return kept.select("order_id", F.inline(F.arrays_zip("sides", "seqs", "times", "settled"))).where(
-            "not settled").select("order_id", F.col("sides").alias("side"), F.col("seqs").alias("seq"),
+        kept = self.spark.read.format("statestore").load(f"{self.root}/checkpoint").select("value.groupState.*")
+        return kept.select(F.inline(F.arrays_zip("order_ids", "sides", "seqs", "times", "settled"))).where(
+            "not settled").select(F.col("order_ids").alias("order_id"), F.col("sides").alias("side"), F.col("seqs").alias("seq"),
                                   F.col("times").alias("ts_ms"))
 
     def _open_at_end(self) -> DataFrame:
