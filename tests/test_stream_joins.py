@@ -61,6 +61,11 @@ def test_payment_orders_that_share_a_state_entry(spark, odd, monkeypatch):
     assert_same(sr.payment_reconcile_stream(spark, odd), duck(odd, reconcile.DEADLINE_SQL))
 
 
+def test_one_to_one_orders_that_share_a_state_entry(spark, odd, monkeypatch):
+    monkeypatch.setattr(sr, "hash_group", lambda key: hash_group(key, 2))
+    assert_same(sr.payment_one_to_one_stream(spark, odd), _one_to_one(spark, odd))
+
+
 def test_interval_join_stream(spark, folder):
     o_path, o_schema, ow = split_by_seq(spark, folder, "order_info", 2, order="ts_ms")
     d_path, d_schema, dw = split_by_seq(spark, folder, "order_detail", 2, order="ts_ms")
