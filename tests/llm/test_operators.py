@@ -8,6 +8,7 @@ import hashlib
 import json
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 
 from tidepool.llm import (bpe, decontamination, line_dedup, quality_rules, simhash, substring_dedup,
                           token_counts, tool_calls, warc, weak_labels)
+from tidepool.llm.common import stored
 from tidepool.session import run_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -259,6 +261,17 @@ def test_weak_labels_find_held_out_junk(spark, data_root):
     assert np.mean([r.kept == (r.quality == 1) for r in rows]) > 0.95
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+    before = shuffled()
+    stored(spark.range(1000).repartition(3, "id"))
+    deadline = time.time() + 20
+    while shuffled() - before and time.time() < deadline:
+        time.sleep(0.2)
+    assert not shuffled() - before
+
+
 def test_empty_table(spark, docs):
     none = docs.limit(0)
     assert quality_rules.rule_ledger(none).count() == simhash.near_duplicates(none).count() == 0
