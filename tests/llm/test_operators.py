@@ -327,6 +327,51 @@ def test_sketches_never_part_near_lines():
         assert line_dedup.may_be_near(a[:1], b[1:]).all() == (size == 1)
 
 
+def test_common_triples_never_part_near_lines():
+    rng = random.Random(9)
+    for size in (1, 2, 3, 40, 90, 300, 5000):
+        line = "".join(rng.choices("abcd é𝄞", k=size))
+        k = line_dedup.allowed_edits(size)
+        assert line_dedup.shares_triples(line, edited_line(rng, line, k), k)
+        assert line_dedup.shares_triples(line, "z" * size, k) == (size < 40)
+
+
+def test_edits_are_counted_alike_one_by_one_and_in_a_band():
+    rng = random.Random(10)
+    for size in (2000, 4000):
+        line = "".join(rng.choices("abcd ", k=size))
+        for edits in (3, 60, 70, 120, 400):
+            a, b, k = line, edited_line(rng, line, edits), line_dedup.allowed_edits(size)
+            if abs(len(a) - len(b)) <= k:
+                assert line_dedup.within_edits(a, b, k) == line_dedup._within_band(a, b, k)
+
+
+def test_pairs_compared_together_are_near_as_one_by_one():
+    rng = random.Random(11)
+    lines = ["".join(rng.choices("abcd é𝄞", k=rng.choice([12, 31, 33, 64, 200, 640, 5000]))) for _ in range(300)]
+    pairs = [(a, edited_line(rng, a, rng.randrange(3 * line_dedup.allowed_edits(len(a))))) for a in lines]
+    want = [line_dedup.within_edits(a, b, line_dedup.allowed_edits(min(len(a), len(b)))) for a, b in pairs]
+    assert line_dedup.near_pairs(pairs).tolist() == want
+    assert 100 < sum(want) < 280
+
+
+def test_lines_that_share_a_key_become_pairs_unless_very_many_do():
+    few, many = line_dedup.PAIRED_AT_ONCE, line_dedup.PAIRED_AT_ONCE + 1
+    keys = np.repeat(np.array([5, 6, 7], np.uint64), [3, few, many])
+    ids = np.arange(len(keys)) + 1
+    chars = np.where(ids == 3, 900, 40)
+    places = {}
+    for place, *pack in zip(*(c.to_pylist() for c in line_dedup._packs(keys, ids, 3, chars).columns)):
+        places.setdefault(place, []).append(pack)
+    rows = [row for place, packs in places.items() for batch in line_dedup._met_lines(place, packs)
+            for row in line_dedup._paired(batch).to_pylist()]
+    # The third line is far too long to be near the other two.
+    assert {(r["line_id"], r["near_id"]) for r in rows if r["near_id"]} == {
+        (1, 2), *((a, b) for a in range(4, 4 + few) for b in range(a + 1, 4 + few))}
+    assert {r["line_id"] for r in rows if not r["near_id"]} == set(range(4 + few, 4 + few + many))
+    assert all(r["key"] == 7 for r in rows if not r["near_id"])
+
+
 def test_keys_shared_within_and_between_packs():
     keys = np.array([5, 5, 7, 9, 9, 1 << 63 | 5], np.uint64)
     packs = [line_dedup._packs(keys, np.array(ids), 3) for ids in ([1, 2, 3, 4, 4, 5], [1, 1, 6, 4, 4, 5])]
