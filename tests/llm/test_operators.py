@@ -305,6 +305,16 @@ def test_lines_within_the_allowed_edits_share_an_index_key():
         assert set(keys[owners == 0].tolist()) & set(keys[owners == 2].tolist())
 
 
+def test_lines_with_a_common_phrase_do_not_all_meet(spark):
+    rng = random.Random(5)
+    lines = ["".join(rng.choices("abcdefgh ", k=60)) + "all rights reserved, read the terms of use"
+             + "".join(rng.choices("abcdefgh ", k=60)) for _ in range(60)]
+    rows = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    owners, keys = line_dedup.index_keys(lines, line_dedup.common_strings(rows, sum(map(len, lines))))
+    assert set(owners) == set(range(60))
+    assert max(Counter(key for _, key in set(zip(owners, keys))).values()) <= line_dedup.PAIRED_AT_ONCE
+
+
 def test_near_lines_equal_brute_force(spark):
     rng = random.Random(8)
     lines = ["".join(rng.choices("abcdefgh ", k=k)) for k in (33, 62, 64, 100, 127, 200, 300, 700)]
