@@ -10,6 +10,7 @@ import random
 import re
 import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 from tidepool.llm import (bpe, decontamination, line_dedup, quality_rules, simhash, substring_dedup,
                           token_counts, tool_calls, warc, weak_labels)
 from tidepool.llm.common import stored
-from tidepool.session import run_folder
+from tidepool.session import run_folder, work_root
 
 WORD = r"[^\x20\x09-\x0D]+"
 ODD = [None, "", " \n\t", "a", "a b", "x\n\nx\nx", "é É ñ", "<|endoftext|> a<|endoftext|>", "same text here",
@@ -326,6 +327,29 @@ def test_near_lines_equal_brute_force(spark):
     assert {r.doc_id: r.text for r in got.collect()} == want
 
 
+def test_large_groups_compared_in_parts_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "PART_CHARS", 4000)
+    rng = random.Random(12)
+    line = "".join(rng.choices("abcdefgh ", k=300))
+    # Many are near another copy, but not the first line.
+    lines = [line, *(edited_line(rng, line, rng.randrange(12, 25)) for _ in range(60))]
+    lines += [edited_line(rng, rng.choice(lines[1:]), rng.randrange(1, 9)) for _ in range(60)]
+    near = lambda a, b: line_dedup.within_edits(a, b, line_dedup.allowed_edits(min(len(a), len(b))))
+    want = {i: "" if any(near(a, b) for b in lines[:i]) else a for i, a in enumerate(lines)}
+    assert sum(not text and not near(lines[0], lines[i]) for i, text in want.items()) > 30
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == want
+
+
+def test_line_dedup_keeps_only_its_result_on_disk(spark):
+    files = lambda: {f for f in Path(work_root(spark).removeprefix("file:")).rglob("*.parquet")}
+    before = files()
+    rows = [(i, f"a line that stands in every document, now and always\n{i}") for i in range(9)]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert files() - before == {Path(f.removeprefix("file:")) for f in found.inputFiles()}
+    assert found.count() == 8
+
+
 def test_sketches_never_part_near_lines():
     rng = random.Random(7)
     for size in (1, 40, 90, 300, 5000):
